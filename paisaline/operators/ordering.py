@@ -39,19 +39,32 @@ def latest_by_sequence(df: DataFrame, key: str, seq: str = "sequence", loaded: s
 
 
 def guard_against_current(winners: DataFrame, current: DataFrame | None, key: str,
-                          seq: str = "sequence") -> DataFrame:
+                          seq: str = "sequence", loaded: str | None = None, tie: str | None = None,
+                          stored_loaded: str | None = None, stored_tie: str | None = None) -> DataFrame:
     """Winners that may replace the stored row: a new key or a strictly higher sequence.
 
     A NULL stored sequence is beaten by any non-NULL one; a NULL incoming
-    sequence never replaces a stored row.
+    sequence never beats a stored sequence. With ``loaded`` and ``tie`` the
+    whole winner order applies (equal sequences go to the later load, then to
+    the smaller ID), which makes the stored state independent of how loads were
+    split into batches.
     """
     if current is None:
         return winners
-    stored = current.select(F.col(key).alias("__k"), F.col(seq).alias("__stored_seq"))
+    cols = [F.col(key).alias("__k"), F.col(seq).alias("__s")]
+    if loaded:
+        cols += [F.col(stored_loaded or loaded).alias("__l"), F.col(stored_tie or tie).alias("__t")]
+    stored = current.select(*cols)
     joined = winners.join(stored, winners[key] == stored["__k"], "left")
-    keep = (F.col("__k").isNull()
-            | (F.col(seq).isNotNull() & (F.col("__stored_seq").isNull() | (F.col(seq) > F.col("__stored_seq")))))
-    return joined.filter(keep).drop("__k", "__stored_seq")
+    s, cur = F.col(seq), F.col("__s")
+    higher = s.isNotNull() & (cur.isNull() | (s > cur))
+    if loaded:
+        same = s.eqNullSafe(cur)
+        later = F.col(loaded) > F.col("__l")
+        smaller = (F.col(loaded) == F.col("__l")) & (F.col(tie) < F.col("__t"))
+        higher = higher | (same & (later | smaller))
+    keep = F.col("__k").isNull() | F.coalesce(higher, F.lit(False))
+    return joined.filter(keep).drop(*[c for c in ["__k", "__s", "__l", "__t"] if c in joined.columns])
 
 
 def first_copy(df: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:

@@ -113,12 +113,24 @@ def _typed_installments(arr: Column) -> Column:
     ))
 
 
-def loans_from_winners(winners: DataFrame) -> DataFrame:
-    """Typed loan state of winning envelope rows."""
+def _state_and_customer(rows: DataFrame):
+    """State JSON and customer of envelope rows, raw (``payload``) or staged (``state_json``)."""
+    if "state_json" in rows.columns:
+        return F.col("state_json"), F.col("customer_id")
     p = _payload()
-    s = F.from_json(p.state, LOAN_STATE)
-    w = winners.select("aggregate_id", "sequence", "event_id", "event_type", "occurred_at", "loaded_at",
-                       p.customer_id.alias("__customer"), s.alias("s"))
+    return p.state, p.customer_id
+
+
+def _event_time(rows: DataFrame):
+    return F.col("event_time_utc") if "event_time_utc" in rows.columns else instant_from_text("occurred_at")
+
+
+def loans_from_winners(winners: DataFrame) -> DataFrame:
+    """Typed loan state of winning envelope rows (raw or staged)."""
+    state, customer = _state_and_customer(winners)
+    s = F.from_json(state, LOAN_STATE)
+    w = winners.select("aggregate_id", "sequence", "event_id", "event_type", _event_time(winners).alias("__t"),
+                       "loaded_at", customer.alias("__customer"), s.alias("s"))
     disbursed_at = instant_from_text("s.disbursed_at")
     closed_at = instant_from_text("s.closed_at")
     written_off_at = instant_from_text("s.written_off_at")
@@ -149,7 +161,7 @@ def loans_from_winners(winners: DataFrame) -> DataFrame:
         _typed_installments(F.col("s.installments")).alias("installments"),
         F.col("event_id").alias("last_event_id"),
         F.col("event_type").alias("last_event_type"),
-        instant_from_text("occurred_at").alias("as_of_event_time"),
+        F.col("__t").alias("as_of_event_time"),
         F.col("loaded_at").alias("last_loaded_at"),
     )
 
@@ -163,11 +175,11 @@ def loans_current(envelopes: DataFrame) -> DataFrame:
 
 
 def applications_from_winners(winners: DataFrame) -> DataFrame:
-    """Typed application state of winning envelope rows."""
-    p = _payload()
-    s = F.from_json(p.state, APPLICATION_STATE)
+    """Typed application state of winning envelope rows (raw or staged)."""
+    state, customer = _state_and_customer(winners)
+    s = F.from_json(state, APPLICATION_STATE)
     w = winners.select("aggregate_id", "sequence", "event_id", "event_type", "loaded_at",
-                       p.customer_id.alias("__customer"), s.alias("s"))
+                       customer.alias("__customer"), s.alias("s"))
     submitted_at = instant_from_text("s.submitted_at")
     return w.select(
         F.col("aggregate_id").alias("application_id"),
