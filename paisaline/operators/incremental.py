@@ -41,8 +41,9 @@ def new_since_watermark(source: DataFrame, target: DataFrame | None, source_col:
 
 def check_same_schema(target: DataFrame, batch: DataFrame) -> None:
     """Raise when the batch has a column the target lacks, misses one, or types one differently."""
-    t = {f.name: f.dataType for f in target.schema.fields}
-    b = {f.name: f.dataType for f in batch.schema.fields}
+    # Types compare without nullability, which Parquet round trips do not keep.
+    t = {f.name: f.dataType.simpleString() for f in target.schema.fields}
+    b = {f.name: f.dataType.simpleString() for f in batch.schema.fields}
     extra = sorted(set(b) - set(t))
     missing = sorted(set(t) - set(b))
     changed = sorted(n for n in set(t) & set(b) if t[n] != b[n])
