@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +36,8 @@ class PartnerBook:
     def __init__(self, spark: SparkSession, folder: str, run_date=RUN_DATE):
         self.spark, self.folder, self.run_date = spark, folder, run_date
         self.records = records(spark, folder)
-        self.approval = partners.approve_snapshots(self.records, raw(spark, folder, "partner_controls"))
+        # One row per delivered file: tiny, and read once per snapshot run.
+        self.approval = partners.approve_snapshots(self.records, raw(spark, folder, "partner_controls")).persist()
         self.versions = partners.scd2_snapshot(self.records, self.approval, snapshot_run_dates(run_date))
         self.settlements = external.gateway_settlements(raw(spark, folder, "settlement_pages"))
         self.current = open_versions(self.versions).select(*RECORD_COLUMNS).unionByName(self.settlements)
@@ -43,10 +45,12 @@ class PartnerBook:
         self.restated = reconcile.restated_dates(self.changes, run_date)
 
     def candidates(self, movements: DataFrame):
+        """Both ranked sides, kept (memory, then disk) because exact, secondary and classification all read them."""
         window = reconcile.read_window_dates(self.spark, self.run_date, self.restated)
         internal = reconcile.rank_match_candidates(reconcile.internal_side(movements), window)
         partner = reconcile.rank_match_candidates(reconcile.partner_side(self.current), window)
-        return internal, partner
+        level = StorageLevel.MEMORY_AND_DISK
+        return internal.persist(level), partner.persist(level)
 
 
 def versions(spark: SparkSession, folder: str, run_date=RUN_DATE) -> DataFrame:

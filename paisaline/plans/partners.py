@@ -161,7 +161,7 @@ def partner_record_changes(versions: DataFrame) -> DataFrame:
     return opened.unionByName(removed)
 
 
-def validate_control_totals(lines: DataFrame, controls: DataFrame, max_reject_share: float = 0.01) -> DataFrame:
+def validate_control_totals(lines: DataFrame, controls: DataFrame, max_reject_percent: int = 1) -> DataFrame:
     """Per delivered file: HELD on a row or paise mismatch with its trailer, QUARANTINED above 1% rejects."""
     rec = lines.select("_file_name", "vendor", F.col("snapshot_date").cast("string").try_cast("date").alias("snapshot_date"),
                        rupees_to_paise("amount_inr").alias("paise"),
@@ -175,7 +175,7 @@ def validate_control_totals(lines: DataFrame, controls: DataFrame, max_reject_sh
     held = (F.col("trailer_rows").isNull() | ~F.col("rows").eqNullSafe(F.col("trailer_rows"))
             | ~F.col("loaded_paise").eqNullSafe(F.col("trailer_paise")))
     status = (F.when(held, "HELD")
-              .when(F.col("rejected") * F.lit(1.0) > F.col("rows") * F.lit(max_reject_share), "QUARANTINED")
+              .when(F.col("rejected") * 100 > F.col("rows") * max_reject_percent, "QUARANTINED")
               .otherwise("OK"))
     return j.select("_file_name", "vendor", "snapshot_date", "rows", "rejected", "loaded_paise", "trailer_rows",
                     "trailer_paise", status.alias("status"))
