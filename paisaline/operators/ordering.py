@@ -43,11 +43,11 @@ def guard_against_current(winners: DataFrame, current: DataFrame | None, key: st
                           stored_loaded: str | None = None, stored_tie: str | None = None) -> DataFrame:
     """Winners that may replace the stored row: a new key or a strictly higher sequence.
 
-    A NULL stored sequence is beaten by any non-NULL one; a NULL incoming
-    sequence never beats a stored sequence. With ``loaded`` and ``tie`` the
-    whole winner order applies (equal sequences go to the later load, then to
-    the smaller ID), which makes the stored state independent of how loads were
-    split into batches.
+    Plain form: a winner replaces a stored row only when both sequences are
+    known and its own is higher. With ``loaded`` and ``tie`` the whole winner
+    order applies instead (a NULL sequence loses to any number, equal sequences
+    go to the later load, then to the smaller ID), which makes the stored state
+    independent of how loads were split into batches.
     """
     if current is None:
         return winners
@@ -57,8 +57,9 @@ def guard_against_current(winners: DataFrame, current: DataFrame | None, key: st
     stored = current.select(*cols)
     joined = winners.join(stored, winners[key] == stored["__k"], "left")
     s, cur = F.col(seq), F.col("__s")
-    higher = s.isNotNull() & (cur.isNull() | (s > cur))
+    higher = s > cur
     if loaded:
+        higher = s.isNotNull() & (cur.isNull() | (s > cur))
         same = s.eqNullSafe(cur)
         later = F.col(loaded) > F.col("__l")
         smaller = (F.col(loaded) == F.col("__l")) & (F.col(tie) < F.col("__t"))
