@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paisaline.operators.joins import bounded_broadcast
+
 
 def scd2_apply(versions: DataFrame | None, snapshot: DataFrame, key: str, hash_col: str, as_of,
                scope: str | None = None) -> DataFrame:
@@ -31,7 +33,7 @@ def scd2_apply(versions: DataFrame | None, snapshot: DataFrame, key: str, hash_c
     open_ = versions.filter(F.col("valid_to").isNull())
     if scope is not None:
         # The scope set (vendors of today's files) is bounded by the number of sources.
-        scopes = F.broadcast(snap.select(F.col(scope).alias("__scope")).distinct())
+        scopes = bounded_broadcast(snap.select(F.col(scope).alias("__scope")).distinct())
         affected = open_.join(scopes, open_[scope] == scopes["__scope"], "left_semi")
         untouched = open_.join(scopes, open_[scope] == scopes["__scope"], "left_anti")
     else:

@@ -86,7 +86,11 @@ def dedup_event_history(batch: DataFrame, history: DataFrame | None, now: dateti
     fresh = unique_events(batch, topic).withColumn("loan_id", F.col("aggregate_id"))
     if history is None:
         return fresh
-    recent = history.filter(F.col("loaded_at") >= F.lit(now) - F.expr(f"INTERVAL {int(horizon_days)} DAYS"))
+    lower = F.lit(now) - F.expr(f"INTERVAL {int(horizon_days)} DAYS")
+    recent = history.filter(F.col("loaded_at") >= lower)
+    if "load_date" in history.columns:
+        # History stored by load day: the horizon prunes partitions instead of scanning all of history.
+        recent = recent.filter(F.col("load_date") >= F.to_date(lower))
     return fresh.join(recent.select("event_id").distinct(), "event_id", "left_anti")
 
 

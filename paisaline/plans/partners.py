@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paisaline.functions import md5_key, md5_row_hash, rupees_to_paise, strict_integer
+from paisaline.operators.joins import bounded_broadcast
 from paisaline.operators.scd2 import scd2_apply, unique_keys_only
 from paisaline.session import storage_root
 
@@ -112,7 +113,7 @@ def latest_approved_snapshot(records: DataFrame, approval: DataFrame, as_of=None
     The chosen files are one per vendor, a set bounded by the number of
     partners, so it is broadcast to the scan.
     """
-    chosen = F.broadcast(newest_approved(approval, as_of).select("_file_name"))
+    chosen = bounded_broadcast(newest_approved(approval, as_of).select("_file_name"))
     return records.join(chosen, "_file_name", "left_semi")
 
 

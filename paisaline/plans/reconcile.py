@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paisaline.functions import md5_key
+from paisaline.operators.joins import bounded_broadcast
 
 MATCHED = ["MATCHED_EXACT", "MATCHED_SECONDARY"]
 RESULTS = ["MATCHED_EXACT", "MATCHED_SECONDARY", "AMOUNT_DIFFERS", "STATUS_DISAGREES", "TIMING",
@@ -48,7 +49,7 @@ def read_window_dates(spark, run_date, restated: DataFrame | None = None, before
         around = restated.select(F.explode(F.sequence(F.date_sub("business_date", band),
                                                       F.date_add("business_date", band))).alias("business_date"))
         base = base.unionByName(around)
-    return F.broadcast(base.distinct())
+    return bounded_broadcast(base.distinct())
 
 
 def internal_side(movements: DataFrame) -> DataFrame:
@@ -173,7 +174,7 @@ def reconcile_items(internal: DataFrame, partner: DataFrame, run_date, restated:
         side_items(partner, "partner_id", partner_unpaired))
     in_output = F.col("business_date").between(F.date_sub(d, output_days - 1), d)
     if restated is not None:
-        items = items.join(F.broadcast(restated.select(F.col("business_date").alias("__rd"))),
+        items = items.join(bounded_broadcast(restated.select(F.col("business_date").alias("__rd"))),
                            items["business_date"] == F.col("__rd"), "left")
         in_output = in_output | F.col("__rd").isNotNull()
     items = items.filter(in_output)
@@ -236,7 +237,7 @@ def source_totals(movements: DataFrame, records: DataFrame, run_date, restated:
     rows = i.unionByName(p)
     in_output = F.col("business_date").between(F.date_sub(d, output_days - 1), d)
     if restated is not None:
-        rows = rows.join(F.broadcast(restated.select(F.col("business_date").alias("__rd"))),
+        rows = rows.join(bounded_broadcast(restated.select(F.col("business_date").alias("__rd"))),
                          rows["business_date"] == F.col("__rd"), "left")
         in_output = in_output | F.col("__rd").isNotNull()
     return rows.filter(in_output).groupBy("vendor", "business_date", "side").agg(

@@ -59,7 +59,8 @@ def lending_refresh(spark: SparkSession, bronze: DataFrame, root: str, run_ends:
 
         history = store.read_upto("history", prev)
         fresh = events.dedup_event_history(staged, history, run_end, horizon_days)
-        fresh.drop("topic").write.mode("overwrite").parquet(store.path("history", run_id))
+        fresh.drop("topic").withColumn("load_date", F.to_date("loaded_at")).write.mode("overwrite").partitionBy(
+            "load_date").parquet(store.path("history", run_id))
         history = store.read_upto("history", run_id)
 
         loans_prev = store.read("loans", prev)
@@ -87,14 +88,22 @@ def lending_refresh(spark: SparkSession, bronze: DataFrame, root: str, run_ends:
         mv = mv_batch if mv_prev is None else upsert_by_key(mv_prev, mv_batch, ["item_id"], target_filter=window)
         mv = store.write(mv, "movements", run_id)
 
+        # Checks cover what this run touched: its events within the dedup horizon, its loans and movements.
+        # A full-table pass would rescan all history every 15 minutes.
+        lower = run_end - dt.timedelta(days=horizon_days)
+        recent = history.filter((F.col("load_date") >= F.lit(lower.date())) & (F.col("loaded_at") >= F.lit(lower)))
+        recent = recent.join(fresh.select("event_id").distinct(), "event_id", "left_semi")
+        touched_loans = loans.join(touched, "loan_id", "left_semi")
+        touched_history = history.join(touched, "loan_id", "left_semi")
         failures = {
-            "history_unique": checks.check_unique(history, ["event_id"]).count(),
-            "movement_amount": checks.check_not_null(mv, "amount_paise", "item_id", "movement_amount").count(),
-            "active_customer": checks.check_not_null(loans, "customer_id", "loan_id", "active_loan_customer",
+            "history_unique": checks.check_unique(recent, ["event_id"]).count(),
+            "movement_amount": checks.check_not_null(mv.join(mv_batch.select("item_id"), "item_id", "left_semi"),
+                                                     "amount_paise", "item_id", "movement_amount").count(),
+            "active_customer": checks.check_not_null(touched_loans, "customer_id", "loan_id", "active_loan_customer",
                                                      F.col("status") == "ACTIVE").count(),
-            "loan_status": checks.check_accepted_values(loans, "status", LOAN_STATUSES, "loan_id",
+            "loan_status": checks.check_accepted_values(touched_loans, "status", LOAN_STATUSES, "loan_id",
                                                         "loan_status").count(),
-            "current_vs_history": checks.check_current_matches_history(loans, history).count(),
+            "current_vs_history": checks.check_current_matches_history(touched_loans, touched_history).count(),
         }
         new_mark = staged.agg(F.max("loaded_at")).first()[0] or mark
         store.commit({"run_id": run_id, "run_end": run_end.isoformat(),
