@@ -51,12 +51,12 @@ def lending_daily_risk(spark: SparkSession, folder: str, run_date=RUN_DATE) -> D
     loans = current_loans(spark, folder).persist()
     root = new_work_dir(spark, "daily-risk")
     store = TableStore(spark, root)
-    day_path = store.path("loan_daily")
+    day_path = f"{root}/loan_daily"
     previous = None
     for day in [run_date - dt.timedelta(days=1), run_date]:
         fact = lending.loan_daily(loans, day, previous=previous)
         # Each day is its own partition folder: rerunning a day replaces that day only.
-        fact.drop("as_of_date").write.mode("overwrite").parquet(f"{day_path}/as_of_date={day.isoformat()}")
+        fact.drop("as_of_date").write.mode("errorifexists").parquet(f"{day_path}/as_of_date={day.isoformat()}")
         previous = spark.read.parquet(f"{day_path}/as_of_date={day.isoformat()}").withColumn(
             "as_of_date", F.lit(day))
     milestones = lending.loan_milestones(loans)
@@ -68,9 +68,11 @@ def lending_daily_risk(spark: SparkSession, folder: str, run_date=RUN_DATE) -> D
     store.write(lending.disbursals_daily(loans, applications, run_date), "disbursals", 0)
     store.write(lending.funnel_daily(applications, run_date), "funnel", 0)
     store.write(lending.collections_daily(events.explode_installments(loans), run_date), "collections", 0)
-    vintage = store.write(lending.vintage_curves(store.read("milestones", 0), run_date), "vintage", 0)
+    vintage = store.write(lending.vintage_curves(spark.read.parquet(store.path("milestones", 0)), run_date),
+                          "vintage", 0)
     store.write(lending.roll_rates(loans, run_date), "roll_rates", 0)
-    ties = checks.check_ties(previous, store.read("portfolio", 0), ["as_of_date", "lender_id", "product_code"],
+    ties = checks.check_ties(previous, spark.read.parquet(store.path("portfolio", 0)),
+                             ["as_of_date", "lender_id", "product_code"],
                              {"loans": "loans", "pos_paise": "pos_paise", "overdue_paise": "overdue_paise"}).count()
     falls = checks.check_vintage_monotonic(vintage).count()
     store.commit({"run_id": 0, "run_date": str(run_date), "portfolio_ties": ties, "vintage_falls": falls})

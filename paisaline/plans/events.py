@@ -88,9 +88,6 @@ def dedup_event_history(batch: DataFrame, history: DataFrame | None, now: dateti
         return fresh
     lower = F.lit(now) - F.expr(f"INTERVAL {int(horizon_days)} DAYS")
     recent = history.filter(F.col("loaded_at") >= lower)
-    if "load_date" in history.columns:
-        # History stored by load day: the horizon prunes partitions instead of scanning all of history.
-        recent = recent.filter(F.col("load_date") >= F.to_date(lower))
     return fresh.join(recent.select("event_id").distinct(), "event_id", "left_anti")
 
 
@@ -252,8 +249,10 @@ def money_movements(staged: DataFrame) -> DataFrame:
     Disbursals go out, EMI repayments and foreclosures come in; other event
     types move no money. Rows without an amount are dropped.
     """
-    events = unique_events(staged, LOAN_TOPIC).filter(F.col("event_type").isin(list(LOAN_MOVEMENTS)))
-    return events.filter(F.col("amount_paise").isNotNull()).select(
+    # Copies of one event share type and amount, so filtering before the dedup shuffles fewer rows.
+    moving = staged.filter(F.col("event_type").isin(list(LOAN_MOVEMENTS)) & F.col("amount_paise").isNotNull())
+    events = unique_events(moving, LOAN_TOPIC)
+    return events.select(
         F.col("event_id").alias("item_id"),
         "event_id",
         F.lit("lending").alias("business_unit"),

@@ -46,24 +46,26 @@ def lending_refresh(spark: SparkSession, bronze: DataFrame, root: str, run_ends:
     """
     store = TableStore(spark, root)
     for run_end in run_ends:
-        state = store.last_commit()
+        done = store.commits()
+        state = done[-1] if done else None
         if state is not None and dt.datetime.fromisoformat(str(state["run_end"])) >= run_end:
             continue
-        prev = state["run_id"] if state else None
-        run_id = 0 if prev is None else prev + 1
+        run_id = 0 if state is None else state["run_id"] + 1
         mark = dt.datetime.fromisoformat(str(state["mark"])) if state and state.get("mark") else None
         batch = bronze.filter(F.col("_loaded_at") <= F.lit(run_end))
         if mark is not None:
             batch = batch.filter(F.col("_loaded_at") > F.lit(mark - dt.timedelta(minutes=overlap_minutes)))
         staged = store.write(events.stage_events(batch), "staged", run_id)
 
-        history = store.read_upto("history", prev)
+        # A run's history rows were all loaded before its end, so only runs that ended within the
+        # horizon can hold IDs the dedup must skip: older runs are never read.
+        lower = run_end - dt.timedelta(days=horizon_days)
+        recent_runs = [c for c in done if dt.datetime.fromisoformat(str(c["run_end"])) >= lower]
+        history = store.read_all("history", recent_runs)
         fresh = events.dedup_event_history(staged, history, run_end, horizon_days)
-        fresh.drop("topic").withColumn("load_date", F.to_date("loaded_at")).write.mode("overwrite").partitionBy(
-            "load_date").parquet(store.path("history", run_id))
-        history = store.read_upto("history", run_id)
+        fresh = store.write(fresh.drop("topic"), "history", run_id)
 
-        loans_prev = store.read("loans", prev)
+        loans_prev = store.read("loans", state)
         won = _guarded(staged, events.LOAN_TOPIC, loans_prev)
         changed_loans = events.loans_from_winners(won)
         loans = changed_loans if loans_prev is None else upsert_by_key(loans_prev, changed_loans, ["loan_id"])
@@ -72,29 +74,35 @@ def lending_refresh(spark: SparkSession, bronze: DataFrame, root: str, run_ends:
         touched = staged.filter(F.col("topic") == events.LOAN_TOPIC).select(
             F.col("aggregate_id").alias("loan_id")).distinct()
         inst_batch = events.explode_installments(loans.join(touched, "loan_id", "left_semi"))
-        inst_prev = store.read("installments", prev)
+        inst_prev = store.read("installments", state)
         inst = inst_batch if inst_prev is None else replace_by_key(inst_prev, inst_batch, ["loan_id"], touched)
         store.write(inst, "installments", run_id)
 
-        apps_prev = store.read("applications", prev)
+        apps_prev = store.read("applications", state)
         apps_won = _guarded(staged, events.APPLICATION_TOPIC, apps_prev)
         changed_apps = events.applications_from_winners(apps_won)
         apps = changed_apps if apps_prev is None else upsert_by_key(apps_prev, changed_apps, ["application_id"])
         store.write(apps, "applications", run_id)
 
         mv_batch = events.money_movements(fresh.withColumn("topic", F.lit(events.LOAN_TOPIC)))
-        mv_prev = store.read("movements", prev)
+        mv_prev = store.read("movements", state)
         window = F.col("business_date") >= F.date_sub(F.to_date(F.lit(run_end)), movement_window_days)
         mv = mv_batch if mv_prev is None else upsert_by_key(mv_prev, mv_batch, ["item_id"], target_filter=window)
         mv = store.write(mv, "movements", run_id)
 
         # Checks cover what this run touched: its events within the dedup horizon, its loans and movements.
+        # The stored state passed the same checks when it was committed, so the highest sequence in history
+        # of a touched loan is the larger of its stored sequence and this run's rows.
         # A full-table pass would rescan all history every 15 minutes.
-        lower = run_end - dt.timedelta(days=horizon_days)
-        recent = history.filter((F.col("load_date") >= F.lit(lower.date())) & (F.col("loaded_at") >= F.lit(lower)))
+        recent = fresh.select("event_id", "loaded_at")
+        if history is not None:
+            recent = recent.unionByName(history.select("event_id", "loaded_at").filter(F.col("loaded_at") >= F.lit(lower)))
         recent = recent.join(fresh.select("event_id").distinct(), "event_id", "left_semi")
         touched_loans = loans.join(touched, "loan_id", "left_semi")
-        touched_history = history.join(touched, "loan_id", "left_semi")
+        touched_history = fresh.select("loan_id", "sequence").join(touched, "loan_id", "left_semi")
+        if loans_prev is not None:
+            touched_history = touched_history.unionByName(
+                loans_prev.join(touched, "loan_id", "left_semi").select("loan_id", "sequence"))
         failures = {
             "history_unique": checks.check_unique(recent, ["event_id"]).count(),
             "movement_amount": checks.check_not_null(mv.join(mv_batch.select("item_id"), "item_id", "left_semi"),
@@ -114,8 +122,7 @@ def lending_refresh(spark: SparkSession, bronze: DataFrame, root: str, run_ends:
 def current_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """The committed contents of one table of a refresh folder."""
     store = TableStore(spark, root)
-    state = store.last_commit()
-    return store.read(name, state["run_id"]) if state else None
+    return store.read(name, store.last_commit())
 
 
 def customer_app_refresh(spark: SparkSession, loans: DataFrame, root: str, run_id: int,
@@ -126,13 +133,12 @@ def customer_app_refresh(spark: SparkSession, loans: DataFrame, root: str, run_i
     the export compares with the summary committed before.
     """
     store = TableStore(spark, root)
-    prev_state = store.last_commit()
-    prev = store.read("summary", prev_state["run_id"]) if prev_state else None
+    prev = store.read("summary", store.last_commit())
     scope = loans if touched_customers is None else loans.join(touched_customers, "customer_id", "left_semi")
     fresh = lending.customer_summary(scope)
     summary = fresh if prev is None else upsert_by_key(prev, fresh, ["customer_id"])
     summary = store.write(summary, "summary", run_id)
     export = periods.changed_profiles(fresh, prev, data_as_of)
-    export.write.mode("overwrite").parquet(store.path("exports", run_id))
+    export = store.write(export, "exports", run_id)
     store.commit({"run_id": run_id, "data_as_of": str(data_as_of)})
-    return summary, store.read("exports", run_id)
+    return summary, export
