@@ -12,6 +12,8 @@ PARTNER_FILE_COLUMNS = ["vendor_txn_id", "our_payment_ref", "our_customer_id", "
 CONTROL_FILE_COLUMNS = ["vendor", "snapshot_date", "trailer_rows", "trailer_paise"]
 # <root>/<vendor>/snapshot_date=YYYY-MM-DD/<file>
 PARTNER_PATH = r"/([^/]+)/snapshot_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+$"
+# Stands for "no value" in the CSV reader; it never occurs in delivered text.
+NULL_SENTINEL = "\u0000<null>\u0000"
 
 
 def _text_schema(names) -> StructType:
@@ -35,8 +37,11 @@ def read_partner_files(spark: SparkSession, root: str, name_root: str | None = N
     are not splittable, so each file is one task; repartition afterwards when
     files are large.
     """
+    # An unquoted empty field is a missing value; a quoted empty one ("") is empty text as delivered.
+    # With the default nullValue of '' Spark would turn both into NULL.
     df = (spark.read.schema(_text_schema(PARTNER_FILE_COLUMNS)).option("header", True).option("escape", '"')
-          .option("pathGlobFilter", file_glob).option("recursiveFileLookup", True).csv(root))
+          .option("nullValue", NULL_SENTINEL).option("pathGlobFilter", file_glob)
+          .option("recursiveFileLookup", True).csv(root))
     path = F.col("_metadata.file_path")
     return df.select(*PARTNER_FILE_COLUMNS,
                      F.regexp_extract(path, PARTNER_PATH, 1).alias("vendor"),
@@ -50,3 +55,16 @@ def read_control_files(spark: SparkSession, root: str, name_root: str | None = N
     df = (spark.read.schema(_text_schema(CONTROL_FILE_COLUMNS)).option("header", True)
           .option("pathGlobFilter", file_glob).option("recursiveFileLookup", True).csv(root))
     return df.select(*CONTROL_FILE_COLUMNS, _named(F.col("_metadata.file_path"), root, name_root).alias("_file_name"))
+
+
+def list_landed_files(spark: SparkSession, root: str, file_glob: str = "*") -> DataFrame:
+    """Listing of landed files under ``root`` with size, SHA-256 checksum and modification time.
+
+    The ``binaryFile`` source reads each file's bytes in the executors; the
+    checksum is computed there, so only one small row per file is produced.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", file_glob)
+             .option("recursiveFileLookup", True).load(root))
+    return files.select(F.col("path"), F.col("length").alias("size_bytes"),
+                        F.sha2(F.col("content"), 256).alias("checksum"),
+                        F.col("modificationTime").alias("last_modified"))
