@@ -56,3 +56,14 @@ def changed_profiles(current: DataFrame, last_exported: DataFrame | None, data_a
                                    + [F.col(f"c.{f}").eqNullSafe(F.col(f"p.{f}")) for f in fields], "left_semi")
         cur = cur.join(same.select(key), key, "left_anti")
     return cur.withColumn("data_as_of", F.lit(data_as_of).cast("timestamp_ntz"))
+
+
+def loan_day_retention(loan_day: DataFrame, run_date, keep_months: int = 13, month_end_years: int = 5,
+                       date_col: str = "as_of_date") -> DataFrame:
+    """Loan-day rows kept by the retention policy: every day of the last ``keep_months`` months, and
+    month-end rows for ``month_end_years`` years (the snapshots month-on-month analytics read)."""
+    d = F.lit(run_date).cast("date")
+    day = F.col(date_col)
+    recent = day >= F.add_months(d, -keep_months)
+    month_end = (day == F.last_day(day)) & (day >= F.add_months(d, -12 * month_end_years))
+    return loan_day.filter(recent | month_end)

@@ -35,3 +35,14 @@ def test_partner_files_and_listing_round_trip(spark):
     listing = list_landed_files(spark, root).collect()
     with open(path, "rb") as fh:
         assert listing[0].checksum == hashlib.sha256(fh.read()).hexdigest()
+
+
+def test_loan_day_retention_keeps_recent_days_and_old_month_ends(spark):
+    import datetime as dt
+
+    from paisaline.plans.periods import loan_day_retention
+    days = [dt.date(2026, 6, 30), dt.date(2025, 5, 30), dt.date(2025, 5, 31), dt.date(2021, 7, 31),
+            dt.date(2021, 5, 31)]
+    df = spark.createDataFrame([(d,) for d in days], "as_of_date date")
+    kept = sorted(r.as_of_date for r in loan_day_retention(df, dt.date(2026, 6, 30)).collect())
+    assert kept == [dt.date(2021, 7, 31), dt.date(2025, 5, 31), dt.date(2026, 6, 30)]
