@@ -41,8 +41,9 @@ def test_loan_day_retention_keeps_recent_days_and_old_month_ends(spark):
     import datetime as dt
 
     from paisaline.plans.periods import loan_day_retention
-    days = [dt.date(2026, 6, 30), dt.date(2025, 5, 30), dt.date(2025, 5, 31), dt.date(2021, 7, 31),
-            dt.date(2021, 5, 31)]
+    # Thirteen months before 2026-06-30 is 2025-05-30 (kept); five years of month-ends reach 2021-06-30.
+    days = [dt.date(2026, 6, 30), dt.date(2025, 5, 30), dt.date(2025, 5, 29), dt.date(2025, 4, 30),
+            dt.date(2021, 7, 31), dt.date(2021, 5, 31)]
     df = spark.createDataFrame([(d,) for d in days], "as_of_date date")
     kept = sorted(r.as_of_date for r in loan_day_retention(df, dt.date(2026, 6, 30)).collect())
-    assert kept == [dt.date(2021, 7, 31), dt.date(2025, 5, 31), dt.date(2026, 6, 30)]
+    assert kept == [dt.date(2021, 7, 31), dt.date(2025, 4, 30), dt.date(2025, 5, 30), dt.date(2026, 6, 30)]
