@@ -12,6 +12,7 @@ from paisaline.jobs.common import RUN_DATE, raw, staged
 from paisaline.operators.scd2 import open_versions, versions_as_of
 from paisaline.plans import events, external, partners, reconcile
 from paisaline.plans.partners import RECORD_COLUMNS
+from paisaline.session import storage_root
 
 # Each daily partner run applies the newest approved file on or before its date;
 # the extract holds the last three runs.
@@ -38,7 +39,10 @@ class PartnerBook:
         self.records = records(spark, folder)
         # One row per delivered file: tiny, and read once per snapshot run.
         self.approval = partners.approve_snapshots(self.records, raw(spark, folder, "partner_controls")).persist()
-        self.versions = partners.scd2_snapshot(self.records, self.approval, snapshot_run_dates(run_date))
+        # All runs replayed in one pass, then checkpointed once: current records, changes and restated
+        # dates all read the versions, and the cut keeps their plans small.
+        storage_root(spark)
+        self.versions = partners.scd2_replay(self.records, self.approval, snapshot_run_dates(run_date)).checkpoint()
         self.settlements = external.gateway_settlements(raw(spark, folder, "settlement_pages"))
         self.current = open_versions(self.versions).select(*RECORD_COLUMNS).unionByName(self.settlements)
         self.changes = partners.partner_record_changes(self.versions)

@@ -186,3 +186,41 @@ def prune_snapshots(lines: DataFrame, run_date, keep_days: int = 1) -> DataFrame
     """Partner raw rows dated ``run_date - keep_days`` or later; older files leave raw storage."""
     cutoff = F.date_sub(F.lit(run_date).cast("date"), keep_days)
     return lines.filter(F.col("snapshot_date").cast("string").try_cast("date") >= cutoff)
+
+
+def scd2_replay(records: DataFrame, approval: DataFrame, run_dates: Iterable) -> DataFrame:
+    """The versions ``scd2_snapshot`` builds run by run, computed in one pass over all runs.
+
+    Each run applies, per vendor, the newest approved file on or before it. A
+    key's observations (one per run whose file holds it) form islands: an
+    island continues while the hash stays the same and the key appears in the
+    vendor's very next run; otherwise a new version starts. A version ends at
+    its vendor's next run after the island's last observation (changed or
+    missing there), or stays open. One shuffle by key replaces a join and a
+    checkpoint per run; the run and file tables are bounded by vendors x runs.
+    """
+    runs = sorted(set(run_dates))
+    run_array = F.array(*[F.lit(d).cast("date") for d in runs])
+    serves = approval.filter("is_approved").select(
+        "vendor", "snapshot_date", "_file_name",
+        F.explode(F.filter(run_array, lambda r: r >= F.col("snapshot_date"))).alias("run"))
+    w_file = Window.partitionBy("vendor", "run").orderBy(F.col("snapshot_date").desc())
+    chosen = serves.withColumn("__rn", F.row_number().over(w_file)).filter("__rn = 1").select("vendor", "run",
+                                                                                              "_file_name")
+    kept = unique_keys_only(records.join(bounded_broadcast(chosen.select("_file_name").distinct()), "_file_name",
+                                         "left_semi"), "partner_line_id", ["_file_name"])
+    obs = kept.join(bounded_broadcast(chosen.drop("vendor")), "_file_name", "inner")
+    in_scope = obs.select("vendor", "run").distinct()
+    next_run = in_scope.withColumn("next_run", F.lead("run").over(Window.partitionBy("vendor").orderBy("run")))
+    obs = obs.join(bounded_broadcast(next_run), ["vendor", "run"], "inner")
+    w = Window.partitionBy("partner_line_id").orderBy("run")
+    starts = (F.lag("row_hash").over(w).isNull() | (F.lag("row_hash").over(w) != F.col("row_hash"))
+              | (F.lag("next_run").over(w) != F.col("run")))
+    obs = obs.withColumn("__start", starts.cast("int"))
+    obs = obs.withColumn("__island", F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    values = F.struct(*[c for c in VERSION_COLUMNS if c != "partner_line_id"])
+    versions = obs.groupBy("partner_line_id", "__island").agg(
+        F.min("run").alias("valid_from"), F.max_by("next_run", "run").alias("valid_to"),
+        F.min_by(values, "run").alias("__v"))
+    return versions.select("partner_line_id", *[F.col(f"__v.{c}").alias(c) for c in VERSION_COLUMNS
+                                                 if c != "partner_line_id"], "valid_from", "valid_to")
