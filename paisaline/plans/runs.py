@@ -103,22 +103,33 @@ def lending_refresh(spark: SparkSession, bronze: DataFrame, root: str, run_ends:
         if loans_prev is not None:
             touched_history = touched_history.unionByName(
                 loans_prev.join(touched, "loan_id", "left_semi").select("loan_id", "sequence"))
-        failures = {
-            "history_unique": checks.check_unique(recent, ["event_id"]).count(),
+        results = {
+            "history_unique": checks.check_unique(recent, ["event_id"]),
             "movement_amount": checks.check_not_null(mv.join(mv_batch.select("item_id"), "item_id", "left_semi"),
-                                                     "amount_paise", "item_id", "movement_amount").count(),
+                                                     "amount_paise", "item_id", "movement_amount"),
             "active_customer": checks.check_not_null(touched_loans, "customer_id", "loan_id", "active_loan_customer",
-                                                     F.col("status") == "ACTIVE").count(),
+                                                     F.col("status") == "ACTIVE"),
             "loan_status": checks.check_accepted_values(touched_loans, "status", LOAN_STATUSES, "loan_id",
-                                                        "loan_status").count(),
-            "current_vs_history": checks.check_current_matches_history(touched_loans, touched_history).count(),
+                                                        "loan_status"),
+            "current_vs_history": checks.check_current_matches_history(touched_loans, touched_history),
         }
+        failures = count_violations(results)
         new_mark = staged.agg(F.max("loaded_at")).first()[0] or mark
         store.commit({"run_id": run_id, "run_end": run_end.isoformat(),
                       "mark": new_mark.isoformat() if new_mark else None, **failures})
     return store.last_commit()
 
 
+def count_violations(results: dict[str, DataFrame]) -> dict[str, int]:
+    """Violation counts of several checks in one job: each result is tagged and all are counted together."""
+    tagged = None
+    for name, df in results.items():
+        part = df.select(F.lit(name).alias("check"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    counts = {r["check"]: r["n"] for r in tagged.groupBy("check").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {name: int(counts.get(name, 0)) for name in results}
+
+
 def current_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """The committed contents of one table of a refresh folder."""
     store = TableStore(spark, root)
