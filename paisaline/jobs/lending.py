@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from paisaline.jobs.common import BATCH_CUT, RUN_DATE, applications, installments, loans, staged
+from paisaline.jobs.common import RUN_DATE, applications, installments, loans, staged
 from paisaline.plans import events, lending
 
 

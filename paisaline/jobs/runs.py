@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from paisaline.jobs import partners as partner_jobs
 from paisaline.jobs.common import NOW, RUN_DATE, lending_events, raw
+from paisaline.jobs.common import loans as current_loans
 from paisaline.operators import checks
-from paisaline.plans import external, lending, partners, reconcile, runs
+from paisaline.plans import events, external, lending, partners, reconcile, runs
 from paisaline.session import new_work_dir
 from paisaline.sources.store import TableStore
 
@@ -46,8 +47,7 @@ def customer_app_refresh(spark: SparkSession, folder: str, now=NOW) -> DataFrame
 
 
 def lending_daily_risk(spark: SparkSession, folder: str, run_date=RUN_DATE) -> DataFrame:
-    """Runs the daily risk job for the day before and for ``run_date``, each reading the other's stored day."""
-    from paisaline.jobs.common import loans as current_loans
+    """Runs the daily risk job for the day before and for ``run_date``; each day reads the stored day before."""
     loans = current_loans(spark, folder).persist()
     root = new_work_dir(spark, "daily-risk")
     store = TableStore(spark, root)
@@ -62,9 +62,7 @@ def lending_daily_risk(spark: SparkSession, folder: str, run_date=RUN_DATE) -> D
     milestones = lending.loan_milestones(loans)
     store.write(milestones, "milestones", 0)
     store.write(lending.portfolio_daily(previous), "portfolio", 0)
-    apps = partner_jobs.raw(spark, folder, "lending_events")
-    from paisaline.plans import events
-    applications = events.applications_current(apps)
+    applications = events.applications_current(lending_events(spark, folder))
     store.write(lending.disbursals_daily(loans, applications, run_date), "disbursals", 0)
     store.write(lending.funnel_daily(applications, run_date), "funnel", 0)
     store.write(lending.collections_daily(events.explode_installments(loans), run_date), "collections", 0)

@@ -68,3 +68,34 @@ def list_landed_files(spark: SparkSession, root: str, file_glob: str = "*") -> D
     return files.select(F.col("path"), F.col("length").alias("size_bytes"),
                         F.sha2(F.col("content"), 256).alias("checksum"),
                         F.col("modificationTime").alias("last_modified"))
+
+
+SHEET_FILE_COLUMNS = ["product_code", "fee_type", "fee_bps", "flat_fee_inr", "effective_from", "effective_to"]
+SETTLEMENT_DATE = r"settlement_date=([0-9]{4}-[0-9]{2}-[0-9]{2})"
+
+
+def read_api_page_files(spark: SparkSession, root: str, run_date=None, file_glob: str = "*.json",
+                        name_root: str | None = None) -> DataFrame:
+    """Landed API pages under ``root``: one row per file, its whole text unparsed, with the file name.
+
+    With ``run_date`` only pages whose ``settlement_date=`` folder is on or
+    before it are kept.
+    """
+    df = (spark.read.option("pathGlobFilter", file_glob).option("recursiveFileLookup", True)
+          .text(root, wholetext=True))
+    path = F.col("_metadata.file_path")
+    out = df.select(F.col("value").alias("raw"), _named(path, root, name_root).alias("_file_name"),
+                    F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("_loaded_at"))
+    if run_date is not None:
+        day = F.regexp_extract("_file_name", SETTLEMENT_DATE, 1)
+        out = out.filter(F.when(day != "", day).try_cast("date") <= F.lit(run_date).cast("date"))
+    return out
+
+
+def read_sheet_files(spark: SparkSession, root: str, file_glob: str = "*.csv", name_root: str | None = None
+                     ) -> DataFrame:
+    """Every fee-sheet pull under ``root`` as six text columns with its file name (which holds the pull time)."""
+    df = (spark.read.schema(_text_schema(SHEET_FILE_COLUMNS)).option("header", True)
+          .option("nullValue", NULL_SENTINEL).option("pathGlobFilter", file_glob)
+          .option("recursiveFileLookup", True).csv(root))
+    return df.select(*SHEET_FILE_COLUMNS, _named(F.col("_metadata.file_path"), root, name_root).alias("_file_name"))

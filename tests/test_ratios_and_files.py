@@ -47,3 +47,27 @@ def test_loan_day_retention_keeps_recent_days_and_old_month_ends(spark):
     df = spark.createDataFrame([(d,) for d in days], "as_of_date date")
     kept = sorted(r.as_of_date for r in loan_day_retention(df, dt.date(2026, 6, 30)).collect())
     assert kept == [dt.date(2021, 7, 31), dt.date(2025, 4, 30), dt.date(2025, 5, 30), dt.date(2026, 6, 30)]
+
+
+def test_api_pages_and_sheet_files(spark):
+    # Made-up landed page and fee sheet.
+    import datetime as dt
+
+    from paisaline.plans.external import read_sheet_snapshots
+    from paisaline.sources.files import read_api_page_files, read_sheet_files
+    root = tempfile.mkdtemp(prefix="api-")
+    for day in ["2026-06-30", "2026-07-01"]:
+        folder = os.path.join(root, "GW01", f"settlement_date={day}")
+        os.makedirs(folder)
+        with open(os.path.join(folder, "page_0001.json"), "w") as fh:
+            fh.write('{"data": [],\n "next_cursor": null}')
+    pages = read_api_page_files(spark, root, dt.date(2026, 6, 30)).collect()
+    assert len(pages) == 1 and pages[0].raw == '{"data": [],\n "next_cursor": null}'
+    sheets = tempfile.mkdtemp(prefix="sheets-")
+    folder = os.path.join(sheets, "snapshot_ts=2026-06-30T20-25-00")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "fee_rules.csv"), "w") as fh:
+        fh.write('product_code,fee_type,fee_bps,flat_fee_inr,effective_from,effective_to\n'
+                 '"PL","PROCESSING","200","","2026-01-01",""\n')
+    snap = read_sheet_snapshots(read_sheet_files(spark, sheets)).collect()
+    assert snap[0].flat_fee_inr is None and str(snap[0].snapshot_ts) == "2026-06-30 20:25:00"
