@@ -5,7 +5,17 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from paisaline.llm import byte_bpe, chat, decontaminate, jaccard_join, pii, quality_model, quality_rules, sharding
+from paisaline.llm import (
+    byte_bpe,
+    chat,
+    decontaminate,
+    jaccard_join,
+    pii,
+    quality_model,
+    quality_rules,
+    repeats,
+    sharding,
+)
 from tests.llm import reference
 from tests.llm.conftest import prose
 
@@ -175,3 +185,20 @@ def test_pairs_are_the_sum_of_all_feature_pairs():
     assert np.allclose(quality_model.raw_scores(model, x)[0], [linear + pairs, 0.3 + model.weights[2]])
 
 
+
+
+@pytest.mark.parametrize("chunk_chars", [8_000_000, 3000])
+def test_repeated_passages(spark, odd_docs, odd_rows, no_docs, chunk_chars):
+    found = repeats.remove_repeats(odd_docs, chunk_chars=chunk_chars).collect()
+    assert sorted((row["id"], row["n_words"], row["n_removed"], reference.sha256(row["text"])) for row in found) \
+        == sorted(reference.without_repeats([row[:2] for row in odd_rows]))
+    assert repeats.remove_repeats(no_docs).count() == 0
+
+
+def test_repeats_under_one_frequent_id(spark):
+    passage = " ".join(prose(3, 30))
+    rows = [(5, f"{n} {passage}") for n in range(60)] + [(n, f"{passage} {n}") for n in (1, 9)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = repeats.remove_repeats(docs, chunk_chars=500).collect()
+    assert sorted((row["id"], row["n_words"], row["n_removed"], reference.sha256(row["text"])) for row in found) \
+        == sorted(reference.without_repeats(rows))
