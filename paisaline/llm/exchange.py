@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Characters of text per chunk, and distinct hashes per shard, roughly.
@@ -38,9 +38,14 @@ def packed_table(rows: list[tuple]) -> pa.Table:
     return pa.table([pa.array([row[at] for row in rows], kind) for at, kind in enumerate(kinds)], names)
 
 
-def chunk_documents(docs: DataFrame, doc_id: str, text: str, chunk_chars: int = CHUNK_CHARS) -> Chunks:
-    """``docs`` cut into ranges of ids. Rows of one very frequent id are a range of several chunks."""
-    named = docs.select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("text"))
+def chunk_documents(docs: DataFrame, doc_id: str, text: str, chunk_chars: int = CHUNK_CHARS,
+                    **others: Column) -> Chunks:
+    """``docs`` cut into ranges of ids. Rows of one very frequent id are a range of several chunks.
+
+    ``others`` are further columns, by name, that each chunk gets.
+    """
+    named = docs.select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("text"),
+                        *[column.alias(name) for name, column in others.items()])
     size = named.agg(F.sum(F.length("text"))).first()[0] or 0
     count = -(-size // chunk_chars) or 1
     steps = [k / count for k in range(1, count)] or [0.5]
@@ -60,7 +65,7 @@ def chunk_documents(docs: DataFrame, doc_id: str, text: str, chunk_chars: int =
         return pa.array(starts[place] + keys.to_numpy(zero_copy_only=False) % salts[place])
 
     chunked = named.withColumn("chunk", chunk_of("id", F.crc32(F.coalesce("text", F.lit("")))))
-    return Chunks(chunked.select("chunk", "id", "text"), np.repeat(np.arange(len(salts)), salts),
+    return Chunks(chunked.select("chunk", "id", "text", *others), np.repeat(np.arange(len(salts)), salts),
                   -(-size // (5 * SHARD_WORDS)) or 1)
 
 
@@ -88,6 +93,15 @@ def answer(questions: DataFrame, reply: Callable[[np.ndarray, np.ndarray, pa.Tab
     return questions.groupBy("shard").applyInArrow(replied, PACKED)
 
 
+def by_shard(chunk: int, shard: np.ndarray, hashes: np.ndarray, notes: np.ndarray | None = None) -> list[tuple]:
+    """One packed row for each shard, in the order of ``np.argsort(shard, kind="stable")``."""
+    order = np.argsort(shard, kind="stable")
+    values, first = np.unique(shard[order], return_index=True)
+    cut = lambda array: np.split(array[order], first[1:])
+    extra = cut(notes) if notes is not None else [None] * len(values)
+    return [pack(*row) for row in zip(values, [chunk] * len(values), cut(hashes), extra, strict=False)]
+
+
 def by_value(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """An order that sorts ``hashes``, the start of each value's range in it, and each place's range."""
     order = np.argsort(hashes, kind="stable")

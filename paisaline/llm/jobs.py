@@ -10,9 +10,11 @@ from paisaline.llm import (
     chat,
     decontaminate,
     jaccard_join,
+    ngram_model,
     pii,
     quality_model,
     quality_rules,
+    repeats,
     sharding,
 )
 from paisaline.sources.tables import read_table
@@ -52,6 +54,20 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
                         decontaminate.is_contaminated(F.col("found")).alias("contaminated"), "found.longest")
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every text by a model that has not seen a fifth of them."""
+    held_out = _id_fold() == 1
+    scored = ngram_model.score_texts(documents(spark, folder), ~held_out)
+    return scored.withColumnRenamed("id", "doc_id").select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that repeat an earlier one, and the digest of what is left."""
+    return repeats.remove_repeats(documents(spark, folder)).select(
+        F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of each text, the two base rules, and the verdict of the rule cascade."""
     docs = documents(spark, folder).select("doc_id", "text")

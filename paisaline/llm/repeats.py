@@ -17,15 +17,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from paisaline.llm.exchange import answer, ask, ask_again, by_value, chunk_documents, pack, packed_table
+from paisaline.llm.exchange import answer, ask, ask_again, by_shard, by_value, chunk_documents, pack, packed_table
 from paisaline.llm.words import covered, grams, hash_words, slices, text_of_words
 
 WINDOW = 13
 IS_BLOCK, IN_SEVERAL = 1, 2
 
 
-def _runs(docs: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list]:
-    """Hash, document and place of every run of ``length`` words of a chunk; and the slices they come from."""
+def _runs(docs: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, document and place of every run of ``length`` words of a chunk."""
     texts = docs["text"].combine_chunks()
     parts = []
     for start, end in slices(texts):
@@ -42,14 +42,6 @@ def _split(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes % np.uint64(shards), (hashes // np.uint64(shards)).astype(np.uint32)
 
 
-def _by_shard(chunk: int, shard: np.ndarray, hashes: np.ndarray, notes: np.ndarray | None = None) -> list[tuple]:
-    order = np.argsort(shard, kind="stable")
-    values, first = np.unique(shard[order], return_index=True)
-    cut = lambda array: np.split(array[order], first[1:])
-    extra = cut(notes) if notes is not None else [None] * len(values)
-    return [pack(*row) for row in zip(values, [chunk] * len(values), cut(hashes), extra, strict=False)]
-
-
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW,
                    **sizes: int) -> DataFrame:
     """``(id, n_words, n_removed, text)`` for each row, with ``text`` less its repeated passages."""
@@ -65,7 +57,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         notes = IS_BLOCK * np.logical_or.reduceat(place[order] % block == 0, first) + IN_SEVERAL * (
             np.minimum.reduceat(text[order], first) != np.maximum.reduceat(text[order], first))
         shard, short = _split(hashes[order][first], shards)
-        return _by_shard(chunk, shard, short, notes.astype(np.uint8))
+        return by_shard(chunk, shard, short, notes.astype(np.uint8))
 
     def shared_blocks(hashes: np.ndarray, source: np.ndarray, rows: pa.Table):
         notes = np.concatenate([np.frombuffer(value.as_buffer(), dtype=np.uint8) for value in rows["notes"]])
@@ -90,7 +82,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         total = np.concatenate([[0], np.cumsum(hit)])
         start = np.searchsorted(text, run_text) + run_place
         runs = np.unique(runs[total[start + window - block + 1] > total[start]])
-        return packed_table(_by_shard(chunk, runs % np.uint64(shards), runs))
+        return packed_table(by_shard(chunk, runs % np.uint64(shards), runs))
 
     def seen_before(hashes: np.ndarray, source: np.ndarray, rows: pa.Table):
         rank = ranks[rows["chunk"].to_numpy()][source]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -103,3 +104,38 @@ def without_repeats(rows: list[tuple[int, str | None]], window: int = 13) -> lis
         kept = [word for at, word in enumerate(text) if at not in removed]
         result.append((doc, len(text), len(removed), sha256(" ".join(kept))))
     return result
+
+
+def bigram_scores(rows: list[tuple[str | None, bool]]) -> list[tuple[int, int, float, float]]:
+    """Tokens, known tokens, frequency score and modified Kneser-Ney score of each ``(text, is training)``."""
+    texts = [[*words(lower(text)), None] for text, _ in rows]
+    pairs = Counter(pair for text, (_, train) in zip(texts, rows, strict=True) if train
+                    for pair in zip(["", *text], text, strict=False))
+    count, before, after = Counter(), Counter(), defaultdict(list)
+    for (v, w), n in pairs.items():
+        count[w] += n
+        before[w] += 1
+        after[v].append(n)
+
+    def taken(counts):
+        n = [sum(c == k for c in counts) for k in (1, 2, 3, 4)]
+        if not all(n):
+            return lambda c: (0, 0.5, 1, 1.5)[min(c, 3)]
+        y = n[0] / (n[0] + 2 * n[1])
+        off = [0] + [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.05) for k in (1, 2, 3)]
+        return lambda c: off[min(c, 3)]
+
+    off, off_pairs = taken(before.values()), taken(pairs.values())
+    total, known = sum(count.values()), len(count)
+
+    def probability(v, w):
+        if not known:
+            return 1
+        single = (before[w] - off(before[w]) + sum(map(off, before.values())) / (known + 1)) / len(pairs)
+        if v not in after:
+            return single
+        return (pairs[v, w] - off_pairs(pairs[v, w]) + sum(map(off_pairs, after[v])) * single) / sum(after[v])
+
+    return [(len(text), sum(count[w] > 0 for w in text),
+             sum(math.log10((count[w] + 0.5) / (total + 0.5 * (known + 1))) for w in text),
+             sum(math.log10(probability(v, w)) for v, w in zip(["", *text], text, strict=False))) for text in texts]

@@ -10,6 +10,7 @@ from paisaline.llm import (
     chat,
     decontaminate,
     jaccard_join,
+    ngram_model,
     pii,
     quality_model,
     quality_rules,
@@ -202,3 +203,31 @@ def test_repeats_under_one_frequent_id(spark):
     found = repeats.remove_repeats(docs, chunk_chars=500).collect()
     assert sorted((row["id"], row["n_words"], row["n_removed"], reference.sha256(row["text"])) for row in found) \
         == sorted(reference.without_repeats(rows))
+
+
+@pytest.mark.parametrize("chunk_chars", [8_000_000, 3000])
+@pytest.mark.parametrize("training", ["tokens % 3 != 0", "tokens < 0"])
+def test_language_model(spark, odd_docs, odd_rows, no_docs, training, chunk_chars):
+    found = ngram_model.score_texts(odd_docs, F.expr(training), chunk_chars=chunk_chars).collect()
+    expected = reference.bigram_scores([(row[1], row[6] % 3 != 0 and training != "tokens < 0") for row in odd_rows])
+    got = sorted((row["id"], row["n_tokens"], row["n_known"], row["base_score"], row["score"]) for row in found)
+    assert np.allclose(got, sorted((row[0], *e) for row, e in zip(odd_rows, expected, strict=True)))
+    assert ngram_model.score_texts(no_docs, F.lit(True)).count() == 0
+
+
+def test_probabilities_sum_to_one():
+    """Over all known words and one unknown word, after a known and after an unknown context."""
+    counts = np.array([[3, 1, 0], [0, 2, 4], [1, 0, 0]])  # made-up pair counts, contexts by row
+    kept = np.zeros((3, ngram_model.FIELDS), dtype=np.int64)
+    kept[:, ngram_model.BEFORE] = (counts > 0).sum(axis=0)
+    for k, field in ((1, ngram_model.ONCE), (2, ngram_model.TWICE)):
+        kept[:, field] = (counts == k).sum(axis=1)
+    kept[:, ngram_model.MORE] = (counts > 2).sum(axis=1)
+    kept[:, ngram_model.FOLLOWED] = counts.sum(axis=1)
+    totals = np.array([counts.sum(), (counts > 0).sum(), *[(counts == k).sum() for k in (1, 2, 3, 4)]])
+    before = kept[:, ngram_model.BEFORE]
+    known = np.array([3, *[(before == k).sum() for k in (1, 2, 3, 4)]])
+    words = np.vstack([kept, np.zeros(ngram_model.FIELDS, dtype=np.int64)])
+    for v in range(4):
+        pairs = np.append(counts[v], 0) if v < 3 else np.zeros(4, dtype=np.int64)
+        assert np.isclose(ngram_model.probabilities(pairs, words[[v] * 4], words, totals, known).sum(), 1)
