@@ -21,7 +21,7 @@ def components(links: DataFrame) -> DataFrame:
     split; no neighbour list is ever gathered. Null nodes and links of a node to itself are left out.
     """
     edges, before = written(_pointed(links), "links"), None
-    while True:
+    while not edges.isEmpty():
         both = edges.union(edges.select("b", "a"))
         nearest = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
         large = both.join(nearest, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
@@ -31,5 +31,6 @@ def components(links: DataFrame) -> DataFrame:
         edges = written(_pointed(small.union(nearest)), "links")
         state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == before:
-            return edges
+            break
         before = state
+    return edges

@@ -38,10 +38,14 @@ MIN_PERCENT = 75
 FREQUENT_CAPACITY = 1_000_000
 #: Broadcast limit for single numbers.
 MAX_BROADCAST_KEYS = 1_000_000
+#: Broadcast limit for pairs of set keys.
+MAX_BROADCAST_PAIRS = 200_000
+#: Bytes kept of each shingle's hash when two sets are compared.
+SHINGLE_BYTES = 6
 #: Hubs per set in each step before the exhaustive one.
-HUBS = (1, 4, 4)
+HUBS = (1, 4)
 #: Texts are cut into larger slices to see which shingles repeat.
-COUNT_SLICE_BYTES = 8_000_000
+COUNT_SLICE_BYTES = 3_000_000
 
 
 def shingle_sets(texts: pa.Array, length: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -134,20 +138,31 @@ def set_records(docs: DataFrame, doc_id: str, text: str, frequent: tuple[np.ndar
         recorded, f"id {kind}, size bigint, set_key binary, group_key bigint, prefix array<bigint>")
 
 
+def _packed(hashes: np.ndarray) -> bytes:
+    """48 bits of each shingle, bytes of the same weight together, which compresses better."""
+    return (hashes >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :SHINGLE_BYTES].tobytes("F")
+
+
+def _unpacked(value: pa.Scalar) -> np.ndarray:
+    planes = np.frombuffer(value.as_buffer(), dtype=np.uint8).reshape(SHINGLE_BYTES, -1)
+    hashes = np.zeros((planes.shape[1], 8), dtype=np.uint8)
+    hashes[:, :SHINGLE_BYTES] = planes.T
+    return hashes.view(np.uint64)[:, 0]
+
+
 def _packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, end in slices(batch.column(0)):
             hashes, first = shingle_sets(batch.column(0).slice(start, end - start))
             keys = set_keys(hashes, np.repeat(np.arange(end - start), np.diff(first)), end - start)
-            packed = [hashes[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
+            packed = [_packed(hashes[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([keys, pa.array(packed, pa.binary())], ["set_key", "shingles"])
 
 
 @F.arrow_udf(LongType())
 def _common(left: pa.Array, right: pa.Array) -> pa.Array:
     """Number of shingles that both packed sets have."""
-    numbers = lambda value: np.frombuffer(value.as_buffer(), dtype=np.uint64)
-    return pa.array([len(np.intersect1d(numbers(a), numbers(b), assume_unique=True))
+    return pa.array([len(np.intersect1d(_unpacked(a), _unpacked(b), assume_unique=True))
                      for a, b in zip(left, right, strict=True)], pa.int64())
 
 
@@ -155,8 +170,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """The pairs of set keys ``(one, other)`` whose sets link, with all their columns."""
     left = sets.select(F.col("set_key").alias("one"), F.col("shingles").alias("left"))
     right = sets.select(F.col("set_key").alias("other"), F.col("shingles").alias("right"))
-    both = pairs.join(left, "one").join(right, "other").withColumn("common", _common("left", "right"))
-    union = (F.length("left") + F.length("right")) / 8 - F.col("common")
+    # Where the pairs are few enough, the full sets stay in place for the first join.
+    both = left.join(bounded_broadcast(pairs, MAX_BROADCAST_PAIRS), "one").join(right, "other") \
+        .withColumn("common", _common("left", "right"))
+    union = (F.length("left") + F.length("right")) / SHINGLE_BYTES - F.col("common")
     return both.where(100 * F.col("common") >= min_percent * union).select(*pairs.columns)
 
 
@@ -210,11 +227,16 @@ def link_sets(docs: DataFrame, records: DataFrame, doc_id: str, text: str, min_p
                      .select(F.col("id").alias("_match_id")).distinct(), "live-documents")
     texts = docs.join(bounded_broadcast(chosen, MAX_BROADCAST_KEYS), F.col(doc_id).eqNullSafe(F.col("_match_id")),
                       "left_semi").select(text)
-    sets = written(texts.mapInArrow(_packed_sets, "set_key binary, shingles binary")
-                   .join(live, "set_key", "left_semi").dropDuplicates(["set_key"]), "live-sets")
+    sets = written(texts.mapInArrow(_packed_sets, "set_key binary, shingles binary"), "live-sets")
+    # Only documents under repeated ids bring a set twice; the others need no shuffle.
+    twice = bounded_broadcast(sets.groupBy("set_key").count().where("count > 1").select("set_key"))
+    sets = sets.join(twice, "set_key", "left_anti").union(
+        sets.join(twice, "set_key", "left_semi").dropDuplicates(["set_key"]))
     labels = live.withColumn("component", F.col("set_key"))
     for hubs in (*HUBS, None):
         pairs = written(_pairs(candidates.join(labels, "set_key"), hubs, min_percent), "pairs")
+        if pairs.isEmpty():
+            continue
         links = _verified(pairs, sets, min_percent)
         joined = components(links.select(F.col("one_component").alias("a"), F.col("other_component").alias("b")))
         labels = written(labels.join(joined, F.col("component") == F.col("a"), "left")
