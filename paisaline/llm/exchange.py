@@ -28,8 +28,19 @@ class Chunks(NamedTuple):
     shards: int
 
 
+def planes(values: np.ndarray) -> bytes:
+    """The bytes of ``values``, those of the same weight together: high bytes are mostly equal and compress away."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).tobytes("F")
+
+
+def from_planes(value: pa.Scalar, dtype) -> np.ndarray:
+    size = np.dtype(dtype).itemsize
+    values = np.frombuffer(value.as_buffer(), dtype=np.uint8).reshape(size, -1)
+    return np.ascontiguousarray(values.T).view(dtype).ravel()
+
+
 def pack(shard, chunk, hashes: np.ndarray, notes: np.ndarray | None = None) -> tuple:
-    return int(shard), int(chunk), hashes.tobytes(), b"" if notes is None else notes.tobytes()
+    return int(shard), int(chunk), planes(hashes), b"" if notes is None else planes(notes)
 
 
 def packed_table(rows: list[tuple]) -> pa.Table:
@@ -87,7 +98,7 @@ def answer(questions: DataFrame, reply: Callable[[np.ndarray, np.ndarray, pa.Tab
            dtype: str) -> DataFrame:
     """Packed answers: ``reply`` gets all hashes of a shard, the row that each comes from, and the rows."""
     def replied(rows: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(value.as_buffer(), dtype=dtype) for value in rows["hashes"]]
+        parts = [from_planes(value, dtype) for value in rows["hashes"]]
         source = np.repeat(np.arange(len(parts)), [len(part) for part in parts])
         return packed_table(list(reply(np.concatenate(parts), source, rows)))
     return questions.groupBy("shard").applyInArrow(replied, PACKED)

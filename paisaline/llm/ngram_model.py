@@ -22,7 +22,17 @@ import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paisaline.llm.exchange import answer, ask, ask_again, by_shard, by_value, chunk_documents, pack, packed_table
+from paisaline.llm.exchange import (
+    answer,
+    ask,
+    ask_again,
+    by_shard,
+    by_value,
+    chunk_documents,
+    from_planes,
+    pack,
+    packed_table,
+)
 from paisaline.llm import words as text_words
 from paisaline.llm.words import hash_words, mix, text_of_words
 
@@ -32,6 +42,8 @@ COUNT, BEFORE, ONCE, TWICE, MORE, FOLLOWED = range(6)
 #: Kept under TOTALS for the whole corpus: tokens, distinct pairs, and pairs seen once to four times.
 TOKENS, PAIRS, TIMES = 0, 1, slice(2, 6)
 FIELDS = 6
+#: Pairs are told apart by their shard and this much of the rest of their hash.
+PAIR_BITS = np.uint64((1 << 48) - 1)
 SCORES = "id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
 
 
@@ -58,7 +70,7 @@ def _pair(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
 def _restored(found: pa.Table, kind: str, shard: np.ndarray, width: int) -> np.ndarray:
     """Answers about hashes in the order in which the hashes were before ``by_shard`` dealt them out."""
     rows = found.filter(pa.compute.equal(found["kind"], kind)).sort_by("shard")
-    notes = [np.frombuffer(value.as_buffer(), dtype=np.int64).reshape(-1, width) for value in rows["notes"]]
+    notes = [from_planes(value, np.int64).reshape(-1, width) for value in rows["notes"]]
     result = np.empty((len(shard), width), dtype=np.int64)
     result[np.argsort(shard, kind="stable")] = np.concatenate(notes)
     return result
@@ -112,11 +124,11 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
         order, first, _ = by_value(pairs)
         counts = np.add.reduceat(docs["training"].to_numpy()[of][order].astype(np.int64), first)
         values = pairs[order][first]
-        return by_shard(chunk, values % shards, values, counts)
+        return by_shard(chunk, values % shards, (values // shards) & PAIR_BITS, counts)
 
     def counted(hashes: np.ndarray, source: np.ndarray, rows: pa.Table):
         """The corpus count of each pair, doubled, plus 1 for the chunk that counts it towards its words."""
-        counts = np.concatenate([np.frombuffer(value.as_buffer(), dtype=np.int64) for value in rows["notes"]])
+        counts = np.concatenate([from_planes(value, np.int64) for value in rows["notes"]])
         chunk = rows["chunk"].to_numpy()[source]
         order, first, group = by_value(hashes)
         result = np.empty(len(hashes), dtype=np.int64)
@@ -152,7 +164,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
         return packed_table(by_shard(chunk, words % shards, words, kept))
 
     def summed(hashes: np.ndarray, source: np.ndarray, rows: pa.Table):
-        kept = np.concatenate([np.frombuffer(value.as_buffer(), dtype=np.int64).reshape(-1, FIELDS)
+        kept = np.concatenate([from_planes(value, np.int64).reshape(-1, FIELDS)
                                for value in rows["notes"]])
         order, first, group = by_value(hashes)
         sums = np.add.reduceat(kept[order], first)
@@ -192,7 +204,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
 
 def _numbers(batches):
     for batch in batches:
-        rows = np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype=np.int64).reshape(-1, 5)
+        rows = np.array([from_planes(value, np.int64) for value in batch.column(0)], dtype=np.int64).reshape(-1, 5)
         yield pa.RecordBatch.from_arrays([pa.array(rows[:, k]) for k in range(5)], list("abcde"))
 
 

@@ -17,7 +17,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from paisaline.llm.exchange import answer, ask, ask_again, by_shard, by_value, chunk_documents, pack, packed_table
+from paisaline.llm.exchange import (
+    answer,
+    ask,
+    ask_again,
+    by_shard,
+    by_value,
+    chunk_documents,
+    from_planes,
+    pack,
+    packed_table,
+)
 from paisaline.llm.words import covered, grams, hash_words, slices, text_of_words
 
 WINDOW = 13
@@ -60,7 +70,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         return by_shard(chunk, shard, short, notes.astype(np.uint8))
 
     def shared_blocks(hashes: np.ndarray, source: np.ndarray, rows: pa.Table):
-        notes = np.concatenate([np.frombuffer(value.as_buffer(), dtype=np.uint8) for value in rows["notes"]])
+        notes = np.concatenate([from_planes(value, np.uint8) for value in rows["notes"]])
         order, first, group = by_value(hashes)
         every = np.bitwise_or.reduceat(notes[order], first)
         several = (np.diff(np.append(first, len(order))) > 1) | (every & IN_SEVERAL > 0)
@@ -72,7 +82,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         if not len(docs) or not len(found):
             return packed_table([])
         known = np.sort(np.concatenate([
-            np.frombuffer(hashes.as_buffer(), dtype=np.uint32).astype(np.uint64) | np.uint64(shard.as_py() << 32)
+            from_planes(hashes, np.uint32).astype(np.uint64) | np.uint64(shard.as_py() << 32)
             for shard, hashes in zip(found["shard"], found["hashes"], strict=True)]))
         hashes, text, place = _runs(docs, block)
         shard, short = _split(hashes, shards)
@@ -93,7 +103,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     def cleaned(_: int, docs: pa.Table, found: pa.Table) -> pa.Table:
         known = np.sort(np.concatenate([np.zeros(0, dtype=np.uint64), *[
-            np.frombuffer(hashes.as_buffer(), dtype=np.uint64) for hashes in found["hashes"]]]))
+            from_planes(hashes, np.uint64) for hashes in found["hashes"]]]))
         runs, text, place = _runs(docs, window)
         ids = docs["id"].fill_null(np.iinfo(np.int64).max).to_numpy()[text]
         order, first, group = by_value(runs)
