@@ -40,11 +40,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
     model = byte_bpe.build_model(byte_bpe.read_ranks(byte_bpe.vocabulary_path()))
-    encoded = byte_bpe.tokenize(docs, model)
-    decoded = byte_bpe.decode(F.col("token_ids"), model)
+    coded = docs.withColumn("_coded", byte_bpe.round_trip(F.col("text"), model))
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    return encoded.select("doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
-                          "token_ids", (decoded == text).alias("round_trip"))
+    return coded.select("doc_id", "lang", "source", (F.octet_length("_coded.token_ids") / 4).cast("bigint").alias("n_tokens"),
+                        "_coded.token_ids", (F.col("_coded.decoded") == text).alias("round_trip"))
 
 
 STAGES = [

@@ -26,7 +26,9 @@ from sentencepiece import sentencepiece_model_pb2 as proto
 #: How the vocabulary's training data was cut into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded pre-tokens that a task remembers before it starts afresh.
-CACHE_SIZE = 200_000
+CACHE_SIZE = 100_000
+#: Texts that a task encodes or decodes at once.
+PART_ROWS = 64
 #: First of the 256 consecutive characters that stand for the byte values (all letters of one script block).
 FIRST_CHARACTER = 0x4E00
 
@@ -98,16 +100,21 @@ class Codec:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, dtype="<u4").tolist()))
 
 
+def _parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Short pieces of each batch, so that a task holds the tokens of few texts at once."""
+    for values in batches:
+        yield from (values.slice(at, PART_ROWS) for at in range(0, len(values), PART_ROWS))
+        pa.default_memory_pool().release_unused()
+
+
 def encode(text: Column, model: bytes, pattern: str = SPLIT_PATTERN) -> Column:
     """Packed token ids of each text, as a binary column."""
 
     @F.arrow_udf("binary")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = Codec(model, pattern)
-        for texts in batches:
-            texts = texts.fill_null("")
-            yield pa.array([ids for at in range(0, len(texts), 64)
-                            for ids in codec.encode(texts.slice(at, 64).to_pylist())], pa.binary())
+        for texts in _parts(batches):
+            yield pa.array(codec.encode(texts.fill_null("").to_pylist()), pa.binary())
 
     return encoded(text)
 
@@ -118,13 +125,27 @@ def decode(token_ids: Column, model: bytes) -> Column:
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = Codec(model)
-        for packed in batches:
-            yield pa.array([None if ids is None else codec.decode(ids)
-                            for ids in (value.as_py() for value in packed)], pa.binary())
+        for packed in _parts(batches):
+            yield pa.array([None if ids is None else codec.decode(ids) for ids in packed.to_pylist()], pa.binary())
 
     return decoded(token_ids)
 
 
+def round_trip(text: Column, model: bytes, pattern: str = SPLIT_PATTERN) -> Column:
+    """Struct of the packed ``token_ids`` of each text and the bytes they are ``decoded`` to, in one pass."""
+
+    @F.arrow_udf("struct<token_ids:binary,decoded:binary>")
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = Codec(model, pattern)
+        for texts in _parts(batches):
+            packed = codec.encode(texts.fill_null("").to_pylist())
+            yield pa.StructArray.from_arrays(
+                [pa.array(packed, pa.binary()), pa.array(map(codec.decode, packed), pa.binary())],
+                ["token_ids", "decoded"])
+
+    return coded(text)
+
+
 def tokenize(docs: DataFrame, model: bytes, text: str = "text", token_ids: str = "token_ids") -> DataFrame:
     """``docs`` with the packed token ids of each text in ``token_ids`` (which replaces a column of that name)."""
     return docs.withColumn(token_ids, encode(F.col(text), model))

@@ -96,10 +96,10 @@ def shards(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of each document's byte-level BPE tokens and of the text they decode to."""
     model = byte_bpe.build_model(byte_bpe.read_ranks(byte_bpe.vocabulary_path()))
-    encoded = byte_bpe.tokenize(documents(spark, folder).select("doc_id", "text"), model).drop("text")
-    return encoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
-                          F.sha2("token_ids", 256).alias("ids_sha256"),
-                          F.sha2(byte_bpe.decode(F.col("token_ids"), model), 256).alias("decoded_sha256"))
+    coded = documents(spark, folder).select("doc_id", byte_bpe.round_trip(F.col("text"), model).alias("coded"))
+    return coded.select("doc_id", (F.octet_length("coded.token_ids") / 4).cast("bigint").alias("n_tokens"),
+                        F.sha2("coded.token_ids", 256).alias("ids_sha256"),
+                        F.sha2("coded.decoded", 256).alias("decoded_sha256"))
 
 
 def chats(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text is processed in slices of about this many bytes, which bounds a task's memory whatever the batch size.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
@@ -60,6 +60,7 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int,
         end = min(max(end, at + 1), len(texts))
         yield at, end
         at = end
+    pa.default_memory_pool().release_unused()
 
 
 def mix(values: np.ndarray) -> np.ndarray:
