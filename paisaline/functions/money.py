@@ -28,10 +28,11 @@ def json_integer(text) -> Column:
     """A JSON number or numeric text as a bigint, rounded half away from zero.
 
     Text that is no plain number ('12,345.00', '') gives NULL. The value goes
-    through a decimal so that '12.5' rounds to 13 instead of failing a cast.
+    through a decimal that holds every decimal place, so it is rounded once:
+    '12.5' gives 13 and '12.4999999' gives 12.
     """
     t = F.trim(_col(text))
-    rounded = F.round(t.try_cast("decimal(38,6)"), 0)
+    rounded = F.round(t.try_cast("decimal(38,18)"), 0)
     return F.when(t.rlike(DECIMAL_PATTERN), rounded.try_cast("bigint"))
 
 

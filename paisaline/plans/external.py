@@ -23,7 +23,8 @@ SETTLEMENT_STATUS = {"SETTLED": "SUCCESS", "FAILED": "FAILED", "REFUNDED": "REVE
 def settlement_copies(pages: DataFrame) -> DataFrame:
     """Every settlement element of every page row, with its page's load metadata; each page is parsed once."""
     parsed = pages.select(F.from_json("raw", SETTLEMENT_PAGE).alias("p"), "_file_name", "_loaded_at")
-    return parsed.select(F.inline("p.data"), "_file_name", "_loaded_at")
+    return parsed.select(F.inline("p.data"), "_file_name", "_loaded_at") \
+        .withColumn("amount", F.col("amount").cast("string"))
 
 
 def gateway_settlements(pages: DataFrame, business_unit: str = "recharge") -> DataFrame:

@@ -160,7 +160,9 @@ def loan_daily_range(loans: DataFrame, start, end, seed: DataFrame | None = None
     first = F.greatest(F.col("disbursal_date"), s_date)
     last = F.coalesce(F.least(exit_day, e_date), e_date)
     has_schedule = F.coalesce(F.size("installments") > 0, F.lit(False))
-    days = F.when(has_schedule & (first <= last), F.sequence(first, last))
+    # greatest() skips NULL, so a loan without a disbursal date would otherwise start on the first day.
+    on_book = has_schedule & F.col("disbursal_date").isNotNull() & (first <= last)
+    days = F.when(on_book, F.sequence(first, last))
     base = loans.select("loan_id", "customer_id", "lender_id", "product_code", "disbursal_date",
                         "principal_paise", "installments", F.explode(days).alias("as_of_date"))
     state = day_state(F.col("as_of_date"))

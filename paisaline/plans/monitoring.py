@@ -101,10 +101,11 @@ def file_ledger(listing: DataFrame, loaded_names: DataFrame, now, late_minutes:
 
 def dead_letter_reason(payload: str = "payload") -> F.Column:
     """Why a record cannot be processed, or NULL when it is good."""
-    p = F.col(payload)
-    state = F.get_json_object(p, "$.state")
-    return (F.when(F.try_parse_json(p).isNull(), "bad_json")
-            .when(state.isNull() | ~F.ltrim(state).startswith("{"), "no_state")
+    parsed = F.try_parse_json(F.col(payload))
+    # The type comes from the parsed value: text that merely looks like an object is no object.
+    state_type = F.schema_of_variant(F.try_variant_get(parsed, "$.state", "variant"))
+    return (F.when(parsed.isNull(), "bad_json")
+            .when(~F.coalesce(state_type.startswith("OBJECT"), F.lit(False)), "no_state")
             .when(F.col("event_id").isNull() | (F.col("event_id") == ""), "no_event_id")
             .when(F.col("sequence").isNull(), "no_sequence"))
 

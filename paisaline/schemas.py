@@ -14,6 +14,7 @@ from pyspark.sql.types import (
     StructType,
     TimestampNTZType,
     TimestampType,
+    VariantType,
 )
 
 
@@ -123,8 +124,11 @@ OUTBOX_ENVELOPE = _strings("event_id", "event_type", "aggregate_id", "sequence",
                            "payload")
 
 # One element of a gateway settlement page.
-SETTLEMENT = _strings("settlement_id", "order_id", "payment_ref", "gateway", "amount", "fee", "tax",
-                      "currency", "status", "settled_at", "updated_at", "utr")
+# An amount is text or a JSON number; read as text, a large number would turn into exponent form.
+SETTLEMENT = StructType([
+    *_strings("settlement_id", "order_id", "payment_ref", "gateway"), StructField("amount", VariantType()),
+    *_strings("fee", "tax", "currency", "status", "settled_at", "updated_at", "utr"),
+])
 SETTLEMENT_PAGE = StructType([
     StructField("data", ArrayType(SETTLEMENT)),
     StructField("next_cursor", StringType()),

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -55,11 +55,5 @@ def storage_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the storage root for one run of one job."""
-    root = storage_root(spark)
-    if "://" in root and not root.startswith("file:"):
-        import uuid
-        return f"{root}/{name}-{uuid.uuid4().hex}"
-    base = root[len("file:"):] if root.startswith("file:") else root
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+    """The path of a fresh folder under the storage root for one run of one job; Spark creates it on writing."""
+    return f"{storage_root(spark)}/{name}-{uuid.uuid4().hex}"

@@ -9,44 +9,44 @@ from tests.builders import envelope, envelopes_df, installment, loan_state
 LOADED = dt.datetime(2026, 6, 29, 20, 0)
 D = dt.date(2026, 6, 29)
 
-# Loan -> schedule of (due date, fully paid at UTC). Each loan is open, disbursed 2026-01-15.
-DPD_CASES = {
-    "A": [("2026-03-31", None)],
-    "K": [("2026-04-01", None)],
-    "B": [("2026-04-30", None)],
-    "J": [("2026-05-01", None)],
-    "C": [("2026-05-30", None)],
-    "D": [("2026-05-31", None)],
-    "E": [("2026-06-29", None)],
-    "F": [("2026-06-29", "2026-06-29T09:30:00.000Z")],
-    "G": [("2026-06-28", "2026-06-29T18:40:00.000Z")],
-    "H": [("2026-05-15", None)],
-    "I": [("2026-02-15", "2026-06-29T05:00:00.000Z"), ("2026-07-15", None)],
-}
-EXPECTED = {"A": (91, "NPA"), "K": (90, "SMA_2"), "B": (61, "SMA_2"), "J": (60, "SMA_1"), "C": (31, "SMA_1"),
-            "D": (30, "SMA_0"), "E": (1, "SMA_0"), "F": (0, "CURRENT"), "G": (2, "SMA_0"), "H": (46, "NPA"),
-            "I": (0, "CURRENT")}
-
-
-def fixture_loans(spark):
+# The last day count of each bucket; more days are NPA.
+BUCKET_ENDS = {"CURRENT": 0, "SMA_0": 30, "SMA_1": 60, "SMA_2": 90}
+
+
+def one_installment_loans(spark, days_due: dict[str, int], paid_at: dict[str, str]):
+    """Loans whose only installment has been due for the given number of days on D, the due day included."""
     rows = []
-    for i, (loan, sched) in enumerate(DPD_CASES.items()):
-        inst = [installment(n + 1, due, paid) for n, (due, paid) in enumerate(sched)]
-        rows.append(envelope(f"ev{i}", loan, 5, loan_state(loan, inst), LOADED, offset=i))
+    for at, (loan, days) in enumerate(days_due.items()):
+        due = D - dt.timedelta(days=days - 1)
+        state = loan_state(loan, [installment(1, str(due), paid_at.get(loan))], disbursed_at="2025-12-01T08:00:00.000Z")
+        rows.append(envelope(f"due{at}", loan, 1, state, LOADED, offset=at))
     return events.loans_current(envelopes_df(spark, rows))
 
 
-def test_days_past_due_buckets_and_sticky_npa(spark):
-    loans = fixture_loans(spark)
-    previous = spark.createDataFrame([("H", True, dt.date(2026, 5, 1)), ("I", True, dt.date(2026, 5, 1))],
+def test_buckets_change_right_after_their_last_day(spark):
+    expected = {}
+    for bucket, following in zip(BUCKET_ENDS, [*list(BUCKET_ENDS)[1:], "NPA"], strict=True):
+        expected[BUCKET_ENDS[bucket]], expected[BUCKET_ENDS[bucket] + 1] = bucket, following
+    loans = one_installment_loans(spark, {f"days-{days}": days for days in expected}, {})
+    found = {r.dpd: r.dpd_bucket for r in lending.loan_daily(loans, D).collect()}
+    assert found == expected
+
+
+def test_npa_stays_until_nothing_is_overdue(spark):
+    since = D - dt.timedelta(days=20)
+    loans = one_installment_loans(spark, {"owes": 45, "paid": 45}, {"paid": f"{D}T06:00:00.000Z"})
+    previous = spark.createDataFrame([("owes", True, since), ("paid", True, since)],
                                      "loan_id string, is_npa boolean, npa_since_date date")
-    out = {r.loan_id: r for r in lending.loan_daily(loans, D, previous=previous).collect()}
-    assert {k: (r.dpd, r.dpd_bucket) for k, r in out.items()} == EXPECTED
-    assert sorted(k for k, r in out.items() if r.is_npa) == ["A", "H"]
-    assert out["H"].npa_since_date == dt.date(2026, 5, 1)
-    assert out["A"].npa_since_date == D
-    assert out["A"].pos_paise == 10000 and out["A"].overdue_paise == 12000
-    assert out["I"].pos_paise == 10000 and out["I"].overdue_paise == 0
+    found = {r.loan_id: r for r in lending.loan_daily(loans, D, previous=previous).collect()}
+    assert (found["owes"].dpd, found["owes"].dpd_bucket, found["owes"].npa_since_date) == (45, "NPA", since)
+    assert (found["paid"].dpd, found["paid"].dpd_bucket, found["paid"].is_npa) == (0, "CURRENT", False)
+
+
+def test_loan_without_disbursal_date_is_on_no_day(spark):
+    state = loan_state("undated", [installment(1, str(D))], disbursed_at=None)
+    loans = events.loans_current(envelopes_df(spark, [envelope("u", "undated", 1, state, LOADED)]))
+    assert lending.loan_daily(loans, D).count() == 0
+    assert lending.loan_daily_range(loans, D - dt.timedelta(days=2), D).count() == 0
 
 
 def random_loans(spark, n=25, seed=11):

@@ -7,28 +7,27 @@ from paisaline.operators.ordering import guard_against_current, keep_outside_hor
 from paisaline.plans import events
 from tests.builders import envelope, envelopes_df, loan_state
 
-STORED_AT = dt.datetime(2026, 10, 3, 10, 0)
-BATCH_AT = dt.datetime(2026, 10, 3, 11, 0)
-
-
-def guarded(spark, batch):
-    current = spark.createDataFrame([("L1", 7, "e0", STORED_AT)], "loan_id string, sequence long, event_id string, loaded_at timestamp_ntz")
-    b = spark.createDataFrame(batch, "loan_id string, sequence long, event_id string, loaded_at timestamp_ntz")
-    winners = latest_by_sequence(b, "loan_id")
-    return sorted((r.loan_id, r.sequence, r.event_id) for r in guard_against_current(winners, current, "loan_id").collect())
-
-
-def test_guard_ignores_late_lower_sequence_and_admits_new_key(spark):
-    assert guarded(spark, [("L1", 6, "e1", BATCH_AT), ("L2", 1, "e2", BATCH_AT)]) == [("L2", 1, "e2")]
-
-
-def test_guard_admits_higher_sequence(spark):
-    assert guarded(spark, [("L1", 8, "e3", BATCH_AT)]) == [("L1", 8, "e3")]
-
-
-def test_guard_picks_highest_in_batch(spark):
-    got = guarded(spark, [("L1", 9, "e4", BATCH_AT), ("L1", 8, "e5", BATCH_AT), ("L1", 9, "e4", BATCH_AT)])
-    assert got == [("L1", 9, "e4")]
+STORED_AT = dt.datetime(2026, 2, 1, 6, 0)
+BATCH_AT = dt.datetime(2026, 2, 1, 6, 15)
+KEYED = "loan_id string, sequence long, event_id string, loaded_at timestamp_ntz"
+
+
+def test_guard_agrees_with_plain_winner_on_random_batches(spark):
+    """A key's winner is emitted when the key is new or its sequence beats the stored one."""
+    chance = random.Random(41)
+    keys = [f"key-{n}" for n in range(40)]
+    stored = {key: chance.randint(1, 9) for key in keys if chance.random() < 0.6}
+    batch = [(chance.choice(keys), chance.randint(1, 12), f"event-{n}", BATCH_AT) for n in range(120)]
+    batch += batch[:5]  # delivered twice
+    expected = {}
+    for key, sequence, event, _ in batch:
+        best = expected.get(key)
+        if sequence > stored.get(key, 0) and (best is None or (-sequence, event) < (-best[0], best[1])):
+            expected[key] = (sequence, event)
+    current = spark.createDataFrame([(k, s, "stored", STORED_AT) for k, s in stored.items()], KEYED)
+    winners = latest_by_sequence(spark.createDataFrame(batch, KEYED), "loan_id")
+    found = guard_against_current(winners, current, "loan_id").collect()
+    assert {r.loan_id: (r.sequence, r.event_id) for r in found} == expected and len(found) == len(expected)
 
 
 def test_null_sequence_loses_and_ties_go_to_later_load_then_smaller_id(spark):
