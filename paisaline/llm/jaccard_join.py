@@ -42,6 +42,8 @@ MAX_BROADCAST_KEYS = 1_000_000
 MAX_BROADCAST_PAIRS = 200_000
 #: Bytes kept of each shingle's hash when two sets are compared.
 SHINGLE_BYTES = 6
+#: A set's outline counts its shingles in this many slots, up to FULL_SLOT each.
+SLOTS, FULL_SLOT = 256, 65535
 #: Hubs per set in each step before the exhaustive one.
 HUBS = (1, 4)
 #: Texts are cut into larger slices to see which shingles repeat.
@@ -156,7 +158,21 @@ def _packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes, first = shingle_sets(batch.column(0).slice(start, end - start))
             keys = set_keys(hashes, np.repeat(np.arange(end - start), np.diff(first)), end - start)
             packed = [_packed(hashes[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([keys, pa.array(packed, pa.binary())], ["set_key", "shingles"])
+            slot = np.repeat(np.arange(end - start), np.diff(first)) * SLOTS + (hashes % np.uint64(SLOTS)).astype(np.int64)
+            counts = np.bincount(slot, minlength=(end - start) * SLOTS).reshape(-1, SLOTS)
+            outline = [row.tobytes() for row in np.minimum(counts, FULL_SLOT).astype("<u2")]
+            yield pa.RecordBatch.from_arrays(
+                [keys, pa.array(np.diff(first)), pa.array(outline, pa.binary()), pa.array(packed, pa.binary())],
+                ["set_key", "n", "outline", "shingles"])
+
+
+@F.arrow_udf(LongType())
+def _most_common(left: pa.Array, right: pa.Array) -> pa.Array:
+    """An upper bound of the shingles that two sets share: no slot can share more than the smaller count."""
+    one, other = (np.frombuffer(b"".join(side.to_pylist()), dtype="<u2").reshape(-1, SLOTS) for side in (left, right))
+    smaller = np.minimum(one, other)
+    bound = smaller.sum(axis=1, dtype=np.int64)
+    return pa.array(np.where((smaller == FULL_SLOT).any(axis=1), np.iinfo(np.int32).max, bound))
 
 
 @F.arrow_udf(LongType())
@@ -167,14 +183,21 @@ def _common(left: pa.Array, right: pa.Array) -> pa.Array:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs of set keys ``(one, other)`` whose sets link, with all their columns."""
-    left = sets.select(F.col("set_key").alias("one"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("set_key").alias("other"), F.col("shingles").alias("right"))
-    # Where the pairs are few enough, the full sets stay in place for the first join.
-    both = left.join(bounded_broadcast(pairs, MAX_BROADCAST_PAIRS), "one").join(right, "other") \
-        .withColumn("common", _common("left", "right"))
-    union = (F.length("left") + F.length("right")) / SHINGLE_BYTES - F.col("common")
-    return both.where(100 * F.col("common") >= min_percent * union).select(*pairs.columns)
+    """The pairs of set keys ``(one, other)`` whose sets link, with all their columns.
+
+    The sets' outlines, a tenth of their size, rule out most pairs first.
+    """
+    def joined(pairs: DataFrame, column: str) -> DataFrame:
+        left = sets.select(F.col("set_key").alias("one"), F.col("n").alias("left_n"), F.col(column).alias("left"))
+        right = sets.select(F.col("set_key").alias("other"), F.col("n").alias("right_n"), F.col(column).alias("right"))
+        # Where the pairs are few enough, the left sets stay in place.
+        return left.join(bounded_broadcast(pairs, MAX_BROADCAST_PAIRS), "one").join(right, "other")
+
+    enough = F.expr(f"100 * common >= {min_percent} * (left_n + right_n - common)")
+    possible = joined(pairs, "outline").withColumn("common", _most_common("left", "right")).where(enough)
+    possible = written(possible.select(*pairs.columns), "possible-pairs")
+    return joined(possible, "shingles").withColumn("common", _common("left", "right")).where(enough) \
+        .select(*pairs.columns)
 
 
 def _candidates(records: DataFrame) -> DataFrame:
@@ -227,7 +250,7 @@ def link_sets(docs: DataFrame, records: DataFrame, doc_id: str, text: str, min_p
                      .select(F.col("id").alias("_match_id")).distinct(), "live-documents")
     texts = docs.join(bounded_broadcast(chosen, MAX_BROADCAST_KEYS), F.col(doc_id).eqNullSafe(F.col("_match_id")),
                       "left_semi").select(text)
-    sets = written(texts.mapInArrow(_packed_sets, "set_key binary, shingles binary"), "live-sets")
+    sets = written(texts.mapInArrow(_packed_sets, "set_key binary, n bigint, outline binary, shingles binary"), "live-sets")
     # Only documents under repeated ids bring a set twice; the others need no shuffle.
     twice = bounded_broadcast(sets.groupBy("set_key").count().where("count > 1").select("set_key"))
     sets = sets.join(twice, "set_key", "left_anti").union(
