@@ -34,14 +34,14 @@ def _guarded(staged: DataFrame, topic: str, stored: DataFrame | None) -> DataFra
 
 
 def lending_refresh(spark: SparkSession, bronze: DataFrame, root: str, run_ends: Iterable[dt.datetime],
-                    overlap_minutes: int = 30, horizon_days: int = 8, movement_window_days: int = 8) -> dict:
+                    overlap_minutes: int = 30, horizon_days: int = 8) -> dict:
     """Runs the 15-minute lending refresh once per entry of ``run_ends`` not yet committed.
 
     Each run takes raw loads up to its end and after the last mark minus the
     overlap, stages them, appends first copies to history (skipping IDs stored
     within the horizon), merges current loans and applications with the
     ordering guard, replaces the installments of touched loans, merges money
-    movements within the recent window, runs the checks, and commits.
+    movements by item, runs the checks, and commits.
     Returns the last commit record.
     """
     store = TableStore(spark, root)
@@ -59,10 +59,13 @@ def lending_refresh(spark: SparkSession, bronze: DataFrame, root: str, run_ends:
 
         # A run's history rows were all loaded before its end, so only runs that ended within the
         # horizon can hold IDs the dedup must skip: older runs are never read.
+        # After a long pause the batch's overlap reaches back further than the horizon, and history with it.
         lower = run_end - dt.timedelta(days=horizon_days)
+        if mark is not None:
+            lower = min(lower, mark - dt.timedelta(minutes=overlap_minutes))
         recent_runs = [c for c in done if dt.datetime.fromisoformat(str(c["run_end"])) >= lower]
         history = store.read_all("history", recent_runs)
-        fresh = events.dedup_event_history(staged, history, run_end, horizon_days)
+        fresh = events.dedup_event_history(staged, history, lower + dt.timedelta(days=horizon_days), horizon_days)
         fresh = store.write(fresh.drop("topic"), "history", run_id)
 
         loans_prev = store.read("loans", state)
@@ -86,8 +89,8 @@ def lending_refresh(spark: SparkSession, bronze: DataFrame, root: str, run_ends:
 
         mv_batch = events.money_movements(fresh.withColumn("topic", F.lit(events.LOAN_TOPIC)))
         mv_prev = store.read("movements", state)
-        window = F.col("business_date") >= F.date_sub(F.to_date(F.lit(run_end)), movement_window_days)
-        mv = mv_batch if mv_prev is None else upsert_by_key(mv_prev, mv_batch, ["item_id"], target_filter=window)
+        # An event can be delivered again at any age, so its movement is looked up among all stored ones.
+        mv = mv_batch if mv_prev is None else upsert_by_key(mv_prev, mv_batch, ["item_id"])
         mv = store.write(mv, "movements", run_id)
 
         # Checks cover what this run touched: its events within the dedup horizon, its loans and movements.
@@ -105,6 +108,8 @@ def lending_refresh(spark: SparkSession, bronze: DataFrame, root: str, run_ends:
                 loans_prev.join(touched, "loan_id", "left_semi").select("loan_id", "sequence"))
         results = {
             "history_unique": checks.check_unique(recent, ["event_id"]),
+            "movement_unique": checks.check_unique(mv.join(mv_batch.select("item_id").distinct(), "item_id",
+                                                           "left_semi"), ["item_id"]),
             "movement_amount": checks.check_not_null(mv.join(mv_batch.select("item_id"), "item_id", "left_semi"),
                                                      "amount_paise", "item_id", "movement_amount"),
             "active_customer": checks.check_not_null(touched_loans, "customer_id", "loan_id", "active_loan_customer",

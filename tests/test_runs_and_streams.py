@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from paisaline.plans import events, runs
 from paisaline.sources.tables import read_table
 from paisaline.streaming import history
+from tests.builders import envelope, envelopes_df, loan_state
 
 NOW = dt.datetime(2026, 6, 30, 20, 30)
 KEY_COLUMNS = ["loan_id", "sequence", "status", "last_event_id", "last_loaded_at", "outstanding_principal_paise"]
@@ -35,6 +36,22 @@ def test_refresh_equals_full_rebuild_and_reruns_add_nothing(spark, sf001):
         events.explode_installments(full), ["loan_id", "installment_no", "paid_paise"])
 
 
+def test_refresh_stores_nothing_twice_after_a_pause_or_a_late_copy(spark):
+    # Made-up repayments: "paid" is loaded right before a ten-day pause, "old" is delivered again a month later.
+    start = dt.datetime(2026, 3, 1, 6, 0)
+    pay = lambda event, loaded: envelope(event, "L-" + event, 1, loan_state("L-" + event, []), loaded,
+                                         data={"amount_paise": 500, "payment_ref": event},
+                                         occurred_at="2026-02-27T08:00:00.000Z")
+    bronze = envelopes_df(spark, [
+        pay("paid", start), pay("old", start), pay("new", start + dt.timedelta(days=10)),
+        pay("old", start + dt.timedelta(days=30))])
+    root = tempfile.mkdtemp(prefix="refresh-pause-")
+    last = runs.lending_refresh(spark, bronze, root, [start + dt.timedelta(days=d, minutes=5) for d in (0, 10, 30)])
+    assert last["history_unique"] == last["movement_unique"] == 0
+    stored = runs.current_table(spark, root, "movements")
+    assert sorted(r.payment_ref for r in stored.collect()) == ["new", "old", "paid"]
+
+
 def split_files(spark, folder, cuts):
     """lending_events written as one file per load-time slice, so a stream sees several batches."""
     out = tempfile.mkdtemp(prefix="stream-src-")
