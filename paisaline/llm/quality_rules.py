@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Space and the control characters from tab to carriage return end a word.
-SPACE = " \t\n\x0b\x0c\r"
-SYMBOLS = "#*$%&|<>"
+SPACE = r"[\x20\x09-\x0D]"
+SYMBOLS = "[#*$%&|<>]"
 #: Rows on which costs and selectivities are measured.
-SAMPLE_ROWS = 2_000
+SAMPLE_ROWS = 1_000
 
 
 class Rule(NamedTuple):
@@ -37,21 +37,17 @@ def let(value: Column, body) -> Column:
 
 def words(text: Column) -> Column:
     """Words of a text, in order."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda word: word != "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"{SPACE}+"), "")
 
 
 def count_characters(text: Column, characters: str) -> Column:
-    return F.coalesce(F.length(text) - F.length(F.translate(text, characters, "")), F.lit(0)).cast("bigint")
-
-
-def word_characters(text: Column) -> Column:
-    return F.coalesce(F.length(F.translate(text, SPACE, "")), F.lit(0)).cast("bigint")
+    """Characters of a text that are in the regular expression's class ``characters``."""
+    return F.coalesce(F.length(text) - F.length(F.regexp_replace(text, characters, "")), F.lit(0)).cast("bigint")
 
 
 def duplicate_lines(text: Column) -> Column:
     """Lines with a word that equal an earlier line."""
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"),
-                     lambda line: F.length(F.translate(line, SPACE, "")) > 0)
+    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     return let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("bigint")
 
 
@@ -62,8 +58,8 @@ def repeated_words(text_words: Column, window: int = 5) -> Column:
     sorted by hash, those equal to a neighbour are repeated, and each covers the words up to the next one's start.
     """
     def covered(hashes: Column) -> Column:
-        runs = F.array_sort(F.transform(hashes, lambda value, at: F.struct(value.alias("hash"), at.alias("at"))))
-        repeated = let(runs, lambda ordered: F.array_sort(F.transform(F.filter(
+        runs = F.sort_array(F.transform(hashes, lambda value, at: F.struct(value.alias("hash"), at.alias("at"))))
+        repeated = let(runs, lambda ordered: F.sort_array(F.transform(F.filter(
             F.transform(ordered, lambda run, k: F.struct(
                 run["at"].alias("at"),
                 (F.coalesce(F.get(ordered, k - 1)["hash"] == run["hash"], F.lit(False))
@@ -74,8 +70,9 @@ def repeated_words(text_words: Column, window: int = 5) -> Column:
                 F.get(starts, k + 1) - at, F.lit(window)))), F.lit(0), lambda total, step: total + step))
 
     def count(all_words: Column) -> Column:
-        hashes = F.transform(F.sequence(F.lit(1), F.size(all_words) - window + 1),
-                             lambda at: F.xxhash64(F.slice(all_words, at, window)))
+        from_each = F.transform(all_words, lambda word, at: F.xxhash64(
+            word, *[F.get(all_words, at + step) for step in range(1, window)]))
+        hashes = F.slice(from_each, 1, F.size(all_words) - window + 1)
         return F.when(F.size(all_words) <= window, 0).otherwise(let(hashes, lambda found: F.when(
             F.size(F.array_distinct(found)) == F.size(found), 0).otherwise(covered(found))))
 
@@ -85,10 +82,11 @@ def repeated_words(text_words: Column, window: int = 5) -> Column:
 def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``."""
     value = F.col(text)
-    both = let(words(value), lambda found: F.struct(F.size(found).cast("bigint").alias("n"),
-                                                    repeated_words(found).alias("again")))
+    both = let(words(value), lambda found: F.struct(
+        F.size(found).cast("bigint").alias("n"), F.length(F.array_join(found, "")).cast("bigint").alias("chars"),
+        repeated_words(found).alias("again")))
     return docs.withColumn("_words", both).withColumns({
-        "n_words": F.col("_words.n"), "word_chars": word_characters(value),
+        "n_words": F.col("_words.n"), "word_chars": F.col("_words.chars"),
         "n_symbols": count_characters(value, SYMBOLS), "n_dup_lines": duplicate_lines(value),
         "n_repeat_words": F.col("_words.again")}).drop("_words")
 
@@ -96,7 +94,7 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
 def measured_rules(text: str = "text") -> list[Rule]:
     """Rules for running text, on the measures of ``with_measures`` and on the text itself."""
     value = F.col(text)
-    capitals = count_characters(value, "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    capitals = count_characters(value, "[A-Z]+")
     return [
         Rule("symbols", F.expr("5 * n_symbols > word_chars")),
         Rule("duplicate_lines", F.expr("n_dup_lines >= 3 and 10 * n_dup_lines > 3 * n_words")),
@@ -109,7 +107,8 @@ def measured_rules(text: str = "text") -> list[Rule]:
 
 def order_rules(docs: DataFrame, rules: list[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
     """``rules`` by rejections per second on a sample, most first."""
-    sample = docs.limit(sample_rows).persist()
+    # Taking rows stops at the first partitions that have enough; a limited table would read and gather from all.
+    sample = docs.sparkSession.createDataFrame(docs.take(sample_rows), docs.schema).persist()
     try:
         sample.count()
         worth = {}
