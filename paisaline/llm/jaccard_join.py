@@ -190,8 +190,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     def joined(pairs: DataFrame, column: str) -> DataFrame:
         left = sets.select(F.col("set_key").alias("one"), F.col("n").alias("left_n"), F.col(column).alias("left"))
         right = sets.select(F.col("set_key").alias("other"), F.col("n").alias("right_n"), F.col(column).alias("right"))
-        # Where the pairs are few enough, the left sets stay in place.
-        return left.join(bounded_broadcast(pairs, MAX_BROADCAST_PAIRS), "one").join(right, "other")
+        # Where the pairs are few enough, the left sets stay in place and only right sets that have a pair move.
+        paired = bounded_broadcast(pairs.select("other").distinct(), MAX_BROADCAST_PAIRS)
+        return left.join(bounded_broadcast(pairs, MAX_BROADCAST_PAIRS), "one") \
+            .join(right.join(paired, "other", "left_semi"), "other")
 
     enough = F.expr(f"100 * common >= {min_percent} * (left_n + right_n - common)")
     possible = joined(pairs, "outline").withColumn("common", _most_common("left", "right")).where(enough)
