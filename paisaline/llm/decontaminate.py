@@ -73,7 +73,7 @@ def shared_positions(words: np.ndarray, items: Suffixes) -> np.ndarray:
 
 
 def suffix_array(words: np.ndarray, at: np.ndarray, depth: int) -> np.ndarray:
-    """The positions ``at`` ordered by the words from there on, by ``depth`` words at least.
+    """The positions ``at`` of all words but zeros, ordered by the words from there on, by ``depth`` words at least.
 
     Zeros end a suffix: they stand for words that no benchmark item has and for the ends of texts. Ranks by the
     first ``d`` words give ranks by the first ``2 d`` until all suffixes differ.
@@ -151,7 +151,11 @@ def match_shard(found: Words, items: Suffixes) -> list[dict]:
     words = np.zeros(len(numbers) + texts, dtype=np.int64)  # a zero after each text
     place = np.arange(len(numbers)) + text
     words[place] = np.where(known, numbers + 1, 0)
-    suffixes = suffix_array(words, shared_positions(words, items), int(items.left.max(initial=1)))
+    # No match of two or more words reaches a word that is left out, so it ends suffixes in the order and the search.
+    shared = np.zeros(len(words), dtype=bool)
+    shared[shared_positions(words, items)] = True
+    words[~shared] = 0
+    suffixes = suffix_array(words, np.flatnonzero(words), int(items.left.max(initial=1)))
     longest, low, high, window = search(words, suffixes, items)
 
     source_text = np.repeat(np.arange(texts), np.diff(found.first) + 1)

@@ -1,6 +1,7 @@
 """Each operator against its plain definition, on rows with nulls, repeats, long texts and clashing column names."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from paisaline.llm import (
     repeats,
     sharding,
 )
+from paisaline.llm.words import ALPHANUMERIC, hash_words
 from tests.llm import reference
 from tests.llm.conftest import prose
 
@@ -73,6 +75,23 @@ def test_benchmark_matches(spark, odd_docs, odd_rows, no_docs, extra, block_char
     assert kept.count() == sum(hit == 0 or 20 * hit < size for size, hit, _ in expected)
 
 
+def test_benchmark_words_outside_of_passages():
+    """Copies of passages in which one word is another benchmark word, next to exact copies."""
+    chance = np.random.default_rng(5)
+    items = [(str(n), " ".join(f"w{word}" for word in chance.integers(0, 6000, 30))) for n in range(300)]
+    texts = []
+    for _, passage in items:
+        for at in chance.integers(0, 30, 3):
+            altered = passage.split()
+            altered[at] = f"w{chance.integers(0, 6000)}"
+            texts.append(" ".join(altered))
+        texts.append(f"before {passage} after")
+    suffixes = decontaminate.item_suffixes(*map(list, zip(*items, strict=True)), 13)
+    found = decontaminate.match_shard(hash_words(pa.array(texts), ALPHANUMERIC), suffixes)
+    assert [(row["n_words"], row["n_hit"], sorted(row["items"])) for row in found] \
+        == reference.benchmark_matches(texts, items)
+
+
 def test_no_benchmark(spark, odd_docs):
     none = spark.createDataFrame([], "item_id string, text string")
     assert decontaminate.remove_contaminated(odd_docs, none).count() == odd_docs.count()
