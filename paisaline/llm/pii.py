@@ -162,10 +162,11 @@ def find_entities(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
 
 
 def masked(text: Column, entities: Column) -> Column:
-    """The text with ``<KIND>`` in place of each entity; of overlapping ones the first counts."""
+    """The text with ``<KIND>`` in place of each entity; overlapping ones are one range, named by the first."""
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     names = F.array(*[F.lit(f"<{kind.upper()}>") for kind in KINDS])
-    step = lambda state, span: F.when(span["start"] < state["at"], state).otherwise(F.struct(
+    step = lambda state, span: F.when(span["start"] < state["at"], F.struct(
+        F.greatest(state["at"], span["end"]).alias("at"), state["parts"].alias("parts"))).otherwise(F.struct(
         span["end"].alias("at"), F.concat(state["parts"], F.array(
             F.substring(text, state["at"] + 1, span["start"] - state["at"]),
             F.get(names, span["kind"]))).alias("parts")))

@@ -52,6 +52,16 @@ def test_contexts_reveal_identifiers(spark):
     assert masked[21] == texts[21]
 
 
+def test_masking_covers_overlapping_entities(spark):
+    # Made-up numbers, address and token: the phone number runs on into what follows it.
+    token = "7" + "ab" * 16
+    texts = ["call +49 30 1234567 7up@example.com now", f"call +49 30 1234567 {token} now",
+             "from 1.2.3.4@example.com to +1.2.3.4.5.6.7.8.9!"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert [row["text"] for row in pii.mask_entities(docs).orderBy("doc_id").collect()] == [
+        "call <PHONE> now", "call <PHONE> now", "from <EMAIL> to <PHONE>!"]
+
+
 def test_masking_keeps_rows(odd_docs, no_docs):
     assert by_text(pii.mask_entities(odd_docs).collect(), *odd_docs.columns) == by_text(
         odd_docs.collect(), *odd_docs.columns)
