@@ -111,7 +111,7 @@ def _sums(values: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
 
 def set_records(docs: DataFrame, doc_id: str, text: str, frequent: tuple[np.ndarray, np.ndarray],
                 min_percent: int) -> DataFrame:
-    """Per document: size and key of its shingle set, the key of its group, and its prefix."""
+    """Per document: key of its text, size and key of its shingle set, the key of its group, and its prefix."""
     kind = docs.schema[doc_id].dataType.simpleString()
 
     def recorded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,12 +132,13 @@ def set_records(docs: DataFrame, doc_id: str, text: str, frequent: tuple[np.ndar
                 group = mix(_sums(mix(prefix), of, end - start) + size.astype(np.uint64))
                 ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, end - start), pa.array(size), set_keys(hashes, text, end - start),
-                     pa.array(group.view(np.int64)), pa.ListArray.from_arrays(ends, pa.array(prefix.view(np.int64)))],
-                    ["id", "size", "set_key", "group_key", "prefix"])
+                    [batch.column(0).slice(start, end - start), batch.column(2).slice(start, end - start), pa.array(size),
+                     set_keys(hashes, text, end - start), pa.array(group.view(np.int64)),
+                     pa.ListArray.from_arrays(ends, pa.array(prefix.view(np.int64)))],
+                    ["id", "text_key", "size", "set_key", "group_key", "prefix"])
 
-    return docs.select(doc_id, text).mapInArrow(
-        recorded, f"id {kind}, size bigint, set_key binary, group_key bigint, prefix array<bigint>")
+    return docs.select(doc_id, text, F.xxhash64(text)).mapInArrow(
+        recorded, f"id {kind}, text_key bigint, size bigint, set_key binary, group_key bigint, prefix array<bigint>")
 
 
 def _packed(hashes: np.ndarray) -> bytes:
@@ -269,13 +270,18 @@ def link_sets(docs: DataFrame, records: DataFrame, doc_id: str, text: str, min_p
     return labels
 
 
+def _grouped(docs: DataFrame, doc_id: str, text: str, min_percent: int) -> DataFrame:
+    """``(id, text_key, size, component)`` for each row of ``docs``; empty sets have no component."""
+    records = written(set_records(docs, doc_id, text, frequent_shingles(docs, text), min_percent), "shingle-sets")
+    labels = link_sets(docs, records, doc_id, text, min_percent)
+    return records.select("id", "text_key", "size", "set_key").join(labels, "set_key", "left").select(
+        "id", "text_key", "size", F.when(F.col("size") > 0, F.coalesce("component", "set_key")).alias("component"))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     min_percent: int = MIN_PERCENT) -> DataFrame:
     """``(id, n_shingles, component_id)`` for each row of ``docs``; the component is named by its smallest id."""
-    records = written(set_records(docs, doc_id, text, frequent_shingles(docs, text), min_percent), "shingle-sets")
-    labels = link_sets(docs, records, doc_id, text, min_percent)
-    rows = records.select("id", "size", "set_key").join(labels, "set_key", "left") \
-        .select("id", "size", F.when(F.col("size") > 0, F.coalesce("component", "set_key")).alias("component"))
+    rows = _grouped(docs, doc_id, text, min_percent)
     smallest = rows.where("size > 0").groupBy("component").agg(F.min("id").alias("smallest"))
     return rows.join(smallest, "component", "left").select(
         "id", F.col("size").alias("n_shingles"), F.coalesce("smallest", "id").alias("component_id"))
@@ -283,14 +289,19 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                          min_percent: int = MIN_PERCENT) -> DataFrame:
-    """One row of each group of near duplicates: the one with the smallest id.
+    """One row of each group of near duplicates: the one with the smallest id, null ids last.
 
-    Of rows that repeat an id and a text one stays. Different texts under one id are different documents.
+    Of rows that repeat an id and a text one stays. Different texts under one id, or without one, are different
+    documents.
     """
-    found = written(near_duplicates(docs, doc_id, text, min_percent), "near-duplicates")
-    same_id = F.col(doc_id).eqNullSafe(F.col("_match_id"))
-    kept = found.where(F.col("id").eqNullSafe(F.col("component_id"))).groupBy(F.col("id").alias("_match_id")).count()
-    repeated = bounded_broadcast(kept.where("count > 1").select("_match_id"))
-    stay = docs.join(kept.select("_match_id"), same_id, "left_semi")
-    return stay.join(repeated, same_id, "left_anti").union(
-        stay.join(repeated, same_id, "left_semi").dropDuplicates([doc_id, text]))
+    texts = written(_grouped(docs, doc_id, text, min_percent).groupBy("id", "text_key").agg(
+        F.min("component").alias("component"), F.count("*").alias("n")), "near-duplicates")
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_key", "n")).alias("first")
+    kept = texts.where("component is not null").groupBy("component").agg(first).select("first.id", "first.text_key", "first.n") \
+        .union(texts.where("component is null").select("id", "text_key", "n")) \
+        .select(F.col("id").alias("_match_id"), F.col("text_key").alias("_match_key"), "n")
+    same = F.col(doc_id).eqNullSafe(F.col("_match_id")) & (F.xxhash64(text) == F.col("_match_key"))
+    repeated = bounded_broadcast(kept.where("n > 1").drop("n"))
+    stay = docs.join(kept.drop("n"), same, "left_semi")
+    return stay.join(repeated, same, "left_anti").union(
+        stay.join(repeated, same, "left_semi").dropDuplicates([doc_id, text]))

@@ -131,6 +131,18 @@ def test_near_duplicates(odd_docs, odd_rows, no_docs):
     assert kept.columns == odd_docs.columns and kept.count() == len({row[2] for row in map(tuple, found)})
 
 
+def test_near_copies_without_own_ids(spark):
+    """Of each group one row stays, also where ids are missing or repeated."""
+    rows = []
+    for doc_id, seed in ((None, 21), (None, 22), (4, 23), (4, 24)):
+        base = prose(seed, 120)
+        rows += [(doc_id, " ".join([*base[:60], f"x{n}", *base[61:]])) for n in range(3)]
+    docs = spark.createDataFrame([*rows, rows[0], (None, ""), (None, " ")], "doc_id int, text string")
+    kept = jaccard_join.drop_near_duplicates(docs).collect()
+    assert sorted((row["text"] or "").split(" ")[0] for row in kept) == sorted(
+        ["", "", *[prose(seed, 1)[0] for seed in (21, 22, 23, 24)]])
+
+
 def test_near_duplicate_chains(spark):
     """Copies that differ from each other more than from their original still form one group."""
     base, rows = prose(11, 120), []
