@@ -1,12 +1,14 @@
-"""Interpolated modified Kneser-Ney bigram model of a corpus, and the probability it gives to each text.
+"""Interpolated modified Kneser-Ney trigram model of a corpus, and the probability it gives to each text.
 
 The model is counted over all training rows and kept as sorted hash arrays, cut into shards by hash. No worker holds
-the whole model: each chunk of documents gets the entries of its own word pairs and words, which its worker maps into
-memory from a temporary file while it scores. Of several chunks with the same pair, one (the lowest) counts it
-towards the words' contexts and continuations, so distinct pairs are never sent again.
+the whole model: each chunk of documents gets the entries of its own word triples, pairs and words, which its worker
+maps into memory from a temporary file while it scores. Of several chunks with the same triple or pair, one (the
+lowest) counts it towards what is kept for shorter runs, so no run is counted twice.
 
-``p(w | v) = (max(c(vw) - D, 0) + g(v) p(w)) / c(v)``, where ``p(w)`` comes from the number of different words before
-``w`` in the same way and falls back to equal shares for all known words and one unknown one.
+``p(w | uv) = (max(c(uvw) - D, 0) + g(uv) p(w | v)) / c(uv)``. ``p(w | v)`` comes in the same way from the number of
+different words before ``vw``, and ``p(w)`` from the number before ``w``; it falls back to equal shares for all known
+words and one unknown one. Nothing comes before a start mark: first words have one word of context, and their pairs
+count as often as they occur.
 
 Words are separated by ASCII white space and A-Z equal a-z. Each text is a start mark, its words and an end, which
 counts as a token; null and empty texts have the end only. Without training rows every text scores 0.
@@ -15,6 +17,7 @@ counts as a token; null and empty texts have the end only. Without training rows
 from __future__ import annotations
 
 import tempfile
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,12 +40,14 @@ from paisaline.llm import words as text_words
 from paisaline.llm.words import hash_words, mix, text_of_words
 
 START, END, TOTALS = np.uint64(1), np.uint64(2), np.uint64(3)
-#: What is kept for each word. As context ``v``: pairs seen once, twice and more, and all occurrences.
+#: What is kept for each word and each pair. As context: what follows once, twice and more, and all occurrences.
+#: Answers about pairs have in place of COUNT whether the chunk counts the pair towards its words.
 COUNT, BEFORE, ONCE, TWICE, MORE, FOLLOWED = range(6)
-#: Kept under TOTALS for the whole corpus: tokens, distinct pairs, and pairs seen once to four times.
+#: Kept under TOTALS for the whole corpus: tokens, distinct pairs, and pairs seen once to four times. TOTALS among the
+#: pairs has the triples seen once to four times.
 TOKENS, PAIRS, TIMES = 0, 1, slice(2, 6)
 FIELDS = 6
-#: Pairs are told apart by their shard and this much of the rest of their hash.
+#: Triples and pairs are told apart by their shard and this much of the rest of their hash.
 PAIR_BITS = np.uint64((1 << 48) - 1)
 SCORES = "id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
 
@@ -67,6 +72,51 @@ def _pair(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
 
 
+class Grams(NamedTuple):
+    """Tokens of a chunk with its distinct triples and pairs; ``..._at`` is a token that ends each of them.
+
+    The pairs include START, the context of first words, and TOTALS.
+    """
+
+    of: np.ndarray
+    triples: np.ndarray
+    triple_at: np.ndarray
+    triple: np.ndarray  # by token
+    pairs: np.ndarray
+    pair: np.ndarray  # by token
+    context: np.ndarray  # pair before each token
+    start: int
+    totals: int
+    words: np.ndarray
+    before: np.ndarray  # words of each pair
+    after: np.ndarray
+    word_totals: int
+
+
+def _grams(docs: pa.Table) -> Grams:
+    tokens, before, of = _tokens(docs)
+    pair = _pair(before, tokens)
+    context = np.concatenate([[START], pair[:-1]])
+    context[np.append(True, of[1:] != of[:-1])] = START
+    triples, triple_at, triple = np.unique(_pair(context, tokens), return_index=True, return_inverse=True)
+    pairs, pair_at, place = np.unique(np.append(pair, [START, TOTALS]), return_index=True, return_inverse=True)
+    start, totals = place[-2:]
+    pair = place[:-2]
+    context = np.where(context == START, start, np.concatenate([[start], pair[:-1]]))
+    ends = np.append(tokens, [TOTALS, TOTALS])[pair_at]
+    starts = np.append(before, [TOTALS, TOTALS])[pair_at]
+    words, place = np.unique(np.concatenate([starts, ends]), return_inverse=True)
+    return Grams(of, triples, triple_at, triple, pairs, pair, context, start, totals, words, place[: len(pairs)],
+                 place[len(pairs):], place[len(pairs) + totals])
+
+
+def _follow(kept: np.ndarray, context: np.ndarray, counts: np.ndarray) -> list[int]:
+    """Adds to each context what follows it so many times; returns how many counts are 1 to 4."""
+    np.add.at(kept, (context, ONCE + np.minimum(counts, 3) - 1), 1)
+    np.add.at(kept[:, FOLLOWED], context, counts)
+    return [(counts == k).sum() for k in (1, 2, 3, 4)]
+
+
 def _restored(found: pa.Table, kind: str, shard: np.ndarray, width: int) -> np.ndarray:
     """Answers about hashes in the order in which the hashes were before ``by_shard`` dealt them out."""
     rows = found.filter(pa.compute.equal(found["kind"], kind)).sort_by("shard")
@@ -93,6 +143,15 @@ def discounts(times: np.ndarray) -> np.ndarray:
     return np.array([0.0, *np.clip(off, [0.1, 0.1, 0.1], [0.95, 1.95, 2.95])])
 
 
+def interpolated(counts: np.ndarray, context: np.ndarray, times: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Probability of each word after its context, from its count there and its probability in a shorter context."""
+    off = discounts(times)
+    spare = context[:, [ONCE, TWICE, MORE]] @ off[1:]
+    followed = context[:, FOLLOWED]
+    return np.where(followed > 0, (counts - off[np.minimum(counts, 3)] + spare * shorter) / np.maximum(followed, 1),
+                    shorter)
+
+
 def probabilities(pairs: np.ndarray, context: np.ndarray, word: np.ndarray, totals: np.ndarray,
                   words: np.ndarray) -> np.ndarray:
     """Probability of each token: the count of its pair, what is kept for both its words, and corpus totals.
@@ -106,10 +165,7 @@ def probabilities(pairs: np.ndarray, context: np.ndarray, word: np.ndarray, tota
     spare = off[1] * times[0] + off[2] * times[1] + off[3] * (known - times[0] - times[1])
     before = word[:, BEFORE]
     single = (before - off[np.minimum(before, 3)] + spare / (known + 1)) / totals[PAIRS]
-    off = discounts(totals[TIMES])
-    spare = context[:, [ONCE, TWICE, MORE]] @ off[1:]
-    followed = context[:, FOLLOWED]
-    return np.where(followed > 0, (pairs - off[np.minimum(pairs, 3)] + spare * single) / np.maximum(followed, 1), single)
+    return interpolated(pairs, context, totals[TIMES], single)
 
 
 def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text",
@@ -118,16 +174,16 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     chunks = chunk_documents(docs, doc_id, text, training=F.coalesce(training, F.lit(False)), **sizes)
     shards = np.uint64(chunks.shards)
 
-    def pair_counts(chunk: int, docs: pa.Table) -> list[tuple]:
-        tokens, before, of = _tokens(docs)
-        pairs = _pair(before, tokens)
-        order, first, _ = by_value(pairs)
-        counts = np.add.reduceat(docs["training"].to_numpy()[of][order].astype(np.int64), first)
-        values = pairs[order][first]
-        return by_shard(chunk, values % shards, (values // shards) & PAIR_BITS, counts)
+    def by_gram(chunk: int, values: np.ndarray, notes: np.ndarray) -> list[tuple]:
+        return by_shard(chunk, values % shards, (values // shards) & PAIR_BITS, notes)
+
+    def triple_counts(chunk: int, docs: pa.Table) -> list[tuple]:
+        grams = _grams(docs)
+        trained = np.bincount(grams.triple, weights=docs["training"].to_numpy()[grams.of])
+        return by_gram(chunk, grams.triples, trained.astype(np.int64))
 
     def counted(hashes: np.ndarray, source: np.ndarray, rows: pa.Table):
-        """The corpus count of each pair, doubled, plus 1 for the chunk that counts it towards its words."""
+        """The corpus count of each triple, doubled, plus 1 for the chunk that counts it towards its pairs."""
         counts = np.concatenate([from_planes(value, np.int64) for value in rows["notes"]])
         chunk = rows["chunk"].to_numpy()[source]
         order, first, group = by_value(hashes)
@@ -136,39 +192,51 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
             chunk[order] == np.minimum.reduceat(chunk[order], first)[group])
         yield from _addressed(result, source, rows)
 
-    def looked_up(docs: pa.Table, found: pa.Table):
-        """Tokens and documents, the distinct pair of each token, and each pair's words and count."""
-        tokens, before, of = _tokens(docs)
-        pairs = _pair(before, tokens)
-        order, first, group = by_value(pairs)
-        which = np.empty(len(pairs), dtype=np.int64)
-        which[order] = group
-        counts = _restored(found, "pair", pairs[order][first] % shards, 1)[:, 0]
-        one = order[first]
-        words, place = np.unique(np.concatenate([before[one], tokens[one], [TOTALS]]), return_inverse=True)
-        return of, which, counts, words, place[: len(one)], place[len(one): -1], place[-1]
+    def pair_counts(chunk: int, docs: pa.Table, found: pa.Table) -> pa.Table:
+        if not len(docs):
+            return packed_table([])
+        grams = _grams(docs)
+        counts = _restored(found, "triple", grams.triples % shards, 1)[:, 0]
+        own = np.flatnonzero((counts & 1 > 0) & (counts > 1))
+        count, at = counts[own] >> 1, grams.triple_at[own]
+        context, inside = grams.context[at], grams.context[at] != grams.start
+        kept = np.zeros((len(grams.pairs), FIELDS), dtype=np.int64)
+        np.add.at(kept[:, BEFORE], grams.pair[at], np.where(inside, 1, count))
+        kept[grams.totals, TIMES] = _follow(kept, context[inside], count[inside])
+        return packed_table(by_gram(chunk, grams.pairs, kept))
 
     def word_counts(chunk: int, docs: pa.Table, found: pa.Table) -> pa.Table:
         if not len(docs):
             return packed_table([])
-        of, which, counts, words, before, after, totals = looked_up(docs, found)
-        kept = np.zeros((len(words), FIELDS), dtype=np.int64)
-        trained = np.bincount(which, weights=docs["training"].to_numpy()[of], minlength=len(counts)).astype(np.int64)
-        np.add.at(kept[:, COUNT], after, trained)
-        own = np.flatnonzero((counts & 1 > 0) & (counts > 1))
-        count, before, after = counts[own] >> 1, before[own], after[own]
-        np.add.at(kept[:, BEFORE], after, 1)
-        np.add.at(kept, (before, ONCE + np.minimum(count, 3) - 1), 1)
-        np.add.at(kept[:, FOLLOWED], before, count)
-        kept[totals] = [trained.sum(), len(own), *[(count == k).sum() for k in (1, 2, 3, 4)]]
-        return packed_table(by_shard(chunk, words % shards, words, kept))
+        grams = _grams(docs)
+        pairs = _restored(found, "pair", grams.pairs % shards, FIELDS)
+        own = np.flatnonzero((pairs[:, COUNT] > 0) & (pairs[:, BEFORE] > 0))
+        kept = np.zeros((len(grams.words), FIELDS), dtype=np.int64)
+        trained = np.bincount(grams.after[grams.pair], weights=docs["training"].to_numpy()[grams.of],
+                              minlength=len(kept)).astype(np.int64)
+        kept[:, COUNT] = trained
+        np.add.at(kept[:, BEFORE], grams.after[own], 1)
+        times = _follow(kept, grams.before[own], pairs[own, BEFORE])
+        kept[grams.word_totals] = [trained.sum(), len(own), *times]
+        return packed_table(by_shard(chunk, grams.words % shards, grams.words, kept))
+
+    def sums_of(hashes: np.ndarray, rows: pa.Table) -> tuple[np.ndarray, ...]:
+        """An order by hash, each place's range and the start of each range in it, and the sums of each range."""
+        kept = np.concatenate([from_planes(value, np.int64).reshape(-1, FIELDS) for value in rows["notes"]])
+        order, first, group = by_value(hashes)
+        return order, first, group, np.add.reduceat(kept[order], first)
+
+    def summed_pairs(hashes: np.ndarray, source: np.ndarray, rows: pa.Table):
+        order, first, group, sums = sums_of(hashes, rows)
+        chunk = rows["chunk"].to_numpy()[source][order]
+        result = np.empty((len(hashes), FIELDS), dtype=np.int64)
+        result[order] = sums[group]
+        result[order, COUNT] = chunk == np.minimum.reduceat(chunk, first)[group]
+        yield from _addressed(result, source, rows)
 
     def summed(hashes: np.ndarray, source: np.ndarray, rows: pa.Table):
-        kept = np.concatenate([from_planes(value, np.int64).reshape(-1, FIELDS)
-                               for value in rows["notes"]])
-        order, first, group = by_value(hashes)
-        sums = np.add.reduceat(kept[order], first)
-        result = np.empty_like(kept)
+        order, first, group, sums = sums_of(hashes, rows)
+        result = np.empty((len(hashes), FIELDS), dtype=np.int64)
         result[order] = sums[group]
         yield from _addressed(result, source, rows)
         before = sums[(hashes[order][first] != TOTALS), BEFORE]
@@ -179,27 +247,33 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
         if not len(docs):
             return pa.table([pa.array([], kind) for kind in [pa.int64()] * 4 + [pa.float64()] * 2],
                             [field.split()[0] for field in SCORES.split(", ")])
-        of, which, counts, words, before, after, place = looked_up(docs, found)
-        model, counts = _mapped(_restored(found, "word", words % shards, FIELDS)), _mapped(counts >> 1)
+        grams = _grams(docs)
+        model = _mapped(_restored(found, "word", grams.words % shards, FIELDS))
+        pairs = _mapped(_restored(found, "pair", grams.pairs % shards, FIELDS))
+        counts = _mapped(_restored(found, "triple", grams.triples % shards, 1)[:, 0] >> 1)
         known = found.filter(pa.compute.equal(found["kind"], "word"))["words"][0].as_py()
-        totals = model[place]
-        p = probabilities(counts, model[before], model[after], totals, np.array(known))
-        seen = model[after, COUNT]
+        totals = model[grams.word_totals]
+        shorter = probabilities(pairs[:, BEFORE], model[grams.before], model[grams.after], totals, np.array(known))
+        p = interpolated(counts, pairs[grams.context[grams.triple_at]], pairs[grams.totals, TIMES],
+                         shorter[grams.pair[grams.triple_at]])
+        seen = model[grams.after, COUNT]
         base = (seen + 0.5) / (totals[TOKENS] + 0.5 * (known[0] + 1))
-        sums = lambda values: np.bincount(of, weights=values[which], minlength=len(docs))
-        size = np.bincount(of, minlength=len(docs))
-        return pa.table([docs["id"], pa.array(size), pa.array(sums(seen > 0).astype(np.int64)),
-                         pa.array(np.full(len(docs), totals[TOKENS])), pa.array(sums(np.log10(base))),
-                         pa.array(sums(np.log10(p)))], [field.split()[0] for field in SCORES.split(", ")])
+        sums = lambda values, which: np.bincount(grams.of, weights=values[which], minlength=len(docs))
+        size = np.bincount(grams.of, minlength=len(docs))
+        return pa.table([docs["id"], pa.array(size), pa.array(sums(seen > 0, grams.pair).astype(np.int64)),
+                         pa.array(np.full(len(docs), totals[TOKENS])), pa.array(sums(np.log10(base), grams.pair)),
+                         pa.array(sums(np.log10(p), grams.triple))], [field.split()[0] for field in SCORES.split(", ")])
 
     none = F.lit(None).cast("array<bigint>").alias("words")
-    pairs = answer(ask(chunks, pair_counts), counted, "uint64").select("*", F.lit("pair").alias("kind"), none)
+    triples = answer(ask(chunks, triple_counts), counted, "uint64").select("*", F.lit("triple").alias("kind"), none)
+    pairs = answer(ask_again(chunks, triples, pair_counts), summed_pairs, "uint64") \
+        .select("*", F.lit("pair").alias("kind"), none)
     words = answer(ask_again(chunks, pairs, word_counts), summed, "uint64")
     # One row with five sums over the shards.
     summary = words.where("chunk = -1").select("notes").mapInArrow(_numbers, "a long, b long, c long, d long, e long") \
         .agg(F.array(*[F.sum(name) for name in "abcde"]).alias("words"))
     words = words.where("chunk >= 0").withColumn("kind", F.lit("word")).crossJoin(F.broadcast(summary))
-    return ask_again(chunks, pairs.union(words), scored, SCORES)
+    return ask_again(chunks, triples.union(pairs).union(words), scored, SCORES)
 
 
 def _numbers(batches):

@@ -106,16 +106,16 @@ def without_repeats(rows: list[tuple[int, str | None]], window: int = 13) -> lis
     return result
 
 
-def bigram_scores(rows: list[tuple[str | None, bool]]) -> list[tuple[int, int, float, float]]:
+def trigram_scores(rows: list[tuple[str | None, bool]]) -> list[tuple[int, int, float, float]]:
     """Tokens, known tokens, frequency score and modified Kneser-Ney score of each ``(text, is training)``."""
     texts = [[*words(lower(text)), None] for text, _ in rows]
-    pairs = Counter(pair for text, (_, train) in zip(texts, rows, strict=True) if train
-                    for pair in zip(["", *text], text, strict=False))
-    count, before, after = Counter(), Counter(), defaultdict(list)
-    for (v, w), n in pairs.items():
-        count[w] += n
-        before[w] += 1
-        after[v].append(n)
+    trained = [text for text, (_, train) in zip(texts, rows, strict=True) if train]
+    triples = Counter(triple for text in trained for triple in zip(["", *text], text, text[1:], strict=False))
+    pairs = Counter(("", text[0]) for text in trained) + Counter((v, w) for _, v, w in triples)
+    before, count = Counter(w for _, w in pairs), Counter(w for text in trained for w in text)
+    after = defaultdict(list)
+    for (*context, _), n in [*triples.items(), *pairs.items()]:
+        after[tuple(context)].append(n)
 
     def taken(counts):
         n = [sum(c == k for c in counts) for k in (1, 2, 3, 4)]
@@ -125,17 +125,22 @@ def bigram_scores(rows: list[tuple[str | None, bool]]) -> list[tuple[int, int, f
         off = [0] + [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.05) for k in (1, 2, 3)]
         return lambda c: off[min(c, 3)]
 
-    off, off_pairs = taken(before.values()), taken(pairs.values())
+    off, *longer = taken(before.values()), (pairs, taken(pairs.values())), (triples, taken(triples.values()))
     total, known = sum(count.values()), len(count)
+    spare = sum(map(off, before.values())) / (known + 1)
 
-    def probability(v, w):
+    def probability(*run):
         if not known:
             return 1
-        single = (before[w] - off(before[w]) + sum(map(off, before.values())) / (known + 1)) / len(pairs)
-        if v not in after:
-            return single
-        return (pairs[v, w] - off_pairs(pairs[v, w]) + sum(map(off_pairs, after[v])) * single) / sum(after[v])
+        p = (before[run[-1]] - off(before[run[-1]]) + spare) / len(pairs)
+        for size, (counts, less) in zip(range(2, len(run) + 1), longer, strict=False):
+            gram = run[-size:]
+            if follow := after.get(gram[:-1]):
+                p = (counts[gram] - less(counts[gram]) + sum(map(less, follow)) * p) / sum(follow)
+        return p
 
     return [(len(text), sum(count[w] > 0 for w in text),
              sum(math.log10((count[w] + 0.5) / (total + 0.5 * (known + 1))) for w in text),
-             sum(math.log10(probability(v, w)) for v, w in zip(["", *text], text, strict=False))) for text in texts]
+             math.log10(probability("", text[0])) + sum(
+                 math.log10(probability(*run)) for run in zip(["", *text], text, text[1:], strict=False)))
+            for text in texts]

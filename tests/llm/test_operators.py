@@ -250,7 +250,7 @@ def test_repeats_under_one_frequent_id(spark):
 @pytest.mark.parametrize("training", ["tokens % 3 != 0", "tokens < 0"])
 def test_language_model(spark, odd_docs, odd_rows, no_docs, training, chunk_chars):
     found = ngram_model.score_texts(odd_docs, F.expr(training), chunk_chars=chunk_chars).collect()
-    expected = reference.bigram_scores([(row[1], row[6] % 3 != 0 and training != "tokens < 0") for row in odd_rows])
+    expected = reference.trigram_scores([(row[1], row[6] % 3 != 0 and training != "tokens < 0") for row in odd_rows])
     got = sorted((row["id"], row["n_tokens"], row["n_known"], row["base_score"], row["score"]) for row in found)
     assert np.allclose(got, sorted((row[0], *e) for row, e in zip(odd_rows, expected, strict=True)))
     assert ngram_model.score_texts(no_docs, F.lit(True)).count() == 0
