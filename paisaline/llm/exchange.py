@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 #: Characters of text per chunk, and distinct hashes per shard, roughly.
 CHUNK_CHARS = 8_000_000
 SHARD_WORDS = 3_000_000
+#: Characters that a row counts as besides its text.
+ROW_CHARS = 10
+#: Ranges of ids per chunk whose sizes are taken before neighbours are put together.
+FINE = 8
 
 PACKED = "shard bigint, chunk bigint, hashes binary, notes binary"
 
@@ -49,35 +53,73 @@ def packed_table(rows: list[tuple]) -> pa.Table:
     return pa.table([pa.array([row[at] for row in rows], kind) for at, kind in enumerate(kinds)], names)
 
 
+def _range_of(bounds: np.ndarray) -> Callable[[str], Column]:
+    """Range ``r`` holds the ids above ``bounds[r - 1]`` up to ``bounds[r]``; null ids have a range after all others."""
+    @F.arrow_udf("bigint")
+    def range_of(ids: pa.Array) -> pa.Array:
+        place = np.searchsorted(bounds, ids.fill_null(0).to_numpy(zero_copy_only=False))
+        return pa.array(np.where(ids.is_null().to_numpy(zero_copy_only=False), len(bounds) + 1, place))
+    return range_of
+
+
+def _cut_ids(named: DataFrame, chunk_chars: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bounds of ranges of ids, and how many characters each range has, by their text and not by their rows.
+
+    Ranges are cut further until each fits in a chunk or holds a single id.
+    """
+    bounds = np.zeros(0, dtype=np.int64)
+    while True:
+        placed = named.select("id", "text", _range_of(bounds)("id").alias("range"))
+        found = placed.groupBy("range").agg(
+            F.sum(F.coalesce(F.length("text"), F.lit(0)) + ROW_CHARS).alias("chars"), F.min("id").alias("low"),
+            F.max("id").alias("high")).collect()
+        large = {row["range"]: row for row in found if row["chars"] > chunk_chars and row["low"] != row["high"]
+                 and row["low"] is not None}
+        if not large:
+            sizes = np.zeros(len(bounds) + 2, dtype=np.int64)
+            for row in found:
+                sizes[row["range"]] = row["chars"]
+            return bounds, sizes
+        count = FINE * -(-sum(row["chars"] for row in large.values()) // (chunk_chars * len(large)))
+        steps = F.lit([k / count for k in range(1, count)])
+        inside = placed.where(F.col("range").isin(list(large))) if len(bounds) else placed.where("id is not null")
+        cuts = [cut for row in inside.groupBy("range").agg(F.percentile_approx("id", steps, 10 * count + 1000).alias(
+            "cuts")).collect() for value in row["cuts"] for cut in (value - 1, value)
+            if large[row["range"]]["low"] <= cut < large[row["range"]]["high"]]
+        bounds = np.union1d(bounds, np.array(cuts, dtype=np.int64))
+
+
 def chunk_documents(docs: DataFrame, doc_id: str, text: str, chunk_chars: int = CHUNK_CHARS,
                     **others: Column) -> Chunks:
-    """``docs`` cut into ranges of ids. Rows of one very frequent id are a range of several chunks.
+    """``docs`` cut into ranges of ids of about ``chunk_chars``. Rows of one id, or without one, that have more text
+    are a range of several chunks, dealt by text.
 
     ``others`` are further columns, by name, that each chunk gets.
     """
     named = docs.select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("text"),
                         *[column.alias(name) for name, column in others.items()])
-    size = named.agg(F.sum(F.length("text"))).first()[0] or 0
-    count = -(-size // chunk_chars) or 1
-    steps = [k / count for k in range(1, count)] or [0.5]
-    cuts = np.array(named.agg(F.percentile_approx("id", F.lit(steps), 10 * count + 1000)).first()[0] or [0],
-                    dtype=np.int64)
-    frequent, times = np.unique(cuts, return_counts=True)
-    bounds = np.unique(np.concatenate([cuts, frequent[times > 1] - 1]))
-    # Range r holds the ids above bounds[r - 1] up to bounds[r]; null ids come last.
-    salts = np.ones(len(bounds) + 1, dtype=np.int64)
-    salts[np.searchsorted(bounds, frequent)] = times
+    fine, sizes = _cut_ids(named, chunk_chars)
+    ends, salts, room = [], [], 0
+    for at, size in enumerate(sizes[:-1].tolist()):
+        if ends and size <= room:
+            ends[-1], room = at, room - size
+        else:
+            ends.append(at)
+            salts.append(-(-size // chunk_chars) or 1)
+            room = max(chunk_chars - size, 0)
+    bounds = fine[ends[:-1]]
+    salts = np.array([*salts, -(-int(sizes[-1]) // chunk_chars) or 1])
     starts = np.concatenate([[0], np.cumsum(salts)])
+    range_of = _range_of(bounds)
 
     @F.arrow_udf("bigint")
-    def chunk_of(ids: pa.Array, keys: pa.Array) -> pa.Array:
-        ids = ids.fill_null(np.iinfo(np.int64).max).to_numpy(zero_copy_only=False)
-        place = np.searchsorted(bounds, ids)
+    def chunk_of(place: pa.Array, keys: pa.Array) -> pa.Array:
+        place = place.to_numpy(zero_copy_only=False)
         return pa.array(starts[place] + keys.to_numpy(zero_copy_only=False) % salts[place])
 
-    chunked = named.withColumn("chunk", chunk_of("id", F.crc32(F.coalesce("text", F.lit("")))))
+    chunked = named.withColumn("chunk", chunk_of(range_of("id"), F.crc32(F.coalesce("text", F.lit("")))))
     return Chunks(chunked.select("chunk", "id", "text", *others), np.repeat(np.arange(len(salts)), salts),
-                  -(-size // (5 * SHARD_WORDS)) or 1)
+                  -(-int(sizes.sum()) // (5 * SHARD_WORDS)) or 1)
 
 
 def ask(chunks: Chunks, question: Callable[[int, pa.Table], list[tuple]]) -> DataFrame:

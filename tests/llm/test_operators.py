@@ -10,6 +10,7 @@ from paisaline.llm import (
     byte_bpe,
     chat,
     decontaminate,
+    exchange,
     jaccard_join,
     ngram_model,
     pii,
@@ -229,6 +230,16 @@ def test_pairs_are_the_sum_of_all_feature_pairs():
 
 
 
+def test_chunks_are_bounded_by_characters(spark):
+    """Long texts with neighbouring ids, many rows without an id, and one frequent id."""
+    rows = [(n, "short") for n in range(2000)] + [(5000 + n, f"{n} " + "long " * 200) for n in range(100)]
+    rows += [(None, f"{n} " + "none " * 100) for n in range(200)] + [(700, f"{n} " + "same " * 100) for n in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    chunks = exchange.chunk_documents(docs, "doc_id", "text", chunk_chars=10_000)
+    found = chunks.docs.groupBy("chunk").agg(F.sum(F.length("text")).alias("chars"), F.count("*").alias("n")).collect()
+    assert max(row["chars"] for row in found) < 20_000 and sum(row["n"] for row in found) == len(rows)
+
+
 @pytest.mark.parametrize("chunk_chars", [8_000_000, 3000])
 def test_repeated_passages(spark, odd_docs, odd_rows, no_docs, chunk_chars):
     found = repeats.remove_repeats(odd_docs, chunk_chars=chunk_chars).collect()
