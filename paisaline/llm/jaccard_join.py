@@ -10,7 +10,8 @@ shingle among the first ``n - ceil(threshold * n) + 1`` of each (their prefixes)
 A shingle shared by very many sets would give a number of pairs that grows with the square of their count. Links
 are therefore searched in steps: a set is first verified against a few hubs of each shingle's largest component;
 after that only the sets still outside of that component are verified against everything that shares the shingle.
-Skipped pairs lie within one component, so components are exact.
+Skipped pairs lie within one component, so components are exact. All links are then counted within the components:
+their sets are cut into blocks, and each task compares two blocks at once, so no pair of sets is ever a row.
 
 Null texts and texts without words have an empty set, which links with nothing; texts shorter than a shingle are
 one shingle. Rows with a null id take part and never name a component that has another id.
@@ -46,6 +47,10 @@ SHINGLE_BYTES = 6
 SLOTS, FULL_SLOT = 256, 65535
 #: Hubs per set in each step before the exhaustive one.
 HUBS = (1, 4)
+#: Shingles per block of sets whose links are counted together; a set weighs SET_WEIGHT besides its shingles.
+BLOCK_SHINGLES, SET_WEIGHT = 1_000_000, 500
+#: Distinct shingles that are compared at once.
+COMPARED = 4096
 #: Texts are cut into larger slices to see which shingles repeat.
 COUNT_SLICE_BYTES = 3_000_000
 
@@ -245,8 +250,91 @@ def _pairs(rows: DataFrame, hubs: int | None, min_percent: int) -> DataFrame:
     return met.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= hubs).select(*columns)
 
 
-def link_sets(docs: DataFrame, records: DataFrame, doc_id: str, text: str, min_percent: int) -> DataFrame:
-    """``(set_key, component)`` of every set that may link with another; a component is named by one of its keys."""
+def common_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set of ``left`` shares with each set of ``right``."""
+    sides = [np.concatenate(side) for side in (left, right)]
+    of = [np.repeat(np.arange(len(side)), [len(one) for one in side]) for side in (left, right)]
+    shared = np.intersect1d(*sides)
+    result = np.zeros((len(left), len(right)), dtype=np.int64)
+    if not len(shared):
+        return result
+    places = []
+    for values, sets in zip(sides, of, strict=True):
+        place = np.minimum(np.searchsorted(shared, values), len(shared) - 1)
+        known = np.flatnonzero(shared[place] == values)
+        known = known[np.argsort(place[known], kind="stable")]
+        places.append((place[known], sets[known]))
+    for start in range(0, len(shared), COMPARED):
+        held = []
+        for (place, sets), size in zip(places, result.shape, strict=True):
+            low, high = np.searchsorted(place, [start, start + COMPARED])
+            table = np.zeros((size, min(COMPARED, len(shared) - start)), dtype=np.float32)
+            table[sets[low:high], place[low:high] - start] = 1
+            held.append(table)
+        result += (held[0] @ held[1].T).astype(np.int64)
+    return result
+
+
+def count_links(labels: DataFrame, records: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """``(set_key, linked)``: documents with another set that links with this one, where there are any.
+
+    Sizes of linked sets differ by a bounded factor. Large components are cut into levels by size, and levels into
+    blocks; only blocks of the same or of neighbouring levels meet.
+    """
+    copies = records.where("size > 0").groupBy("set_key").agg(F.count("*").alias("n_docs"), F.first("size").alias("size"))
+    members = labels.join(copies, "set_key").withColumn("weight", F.col("size") + SET_WEIGHT)
+    parts = members.groupBy("component").agg(F.count("*").alias("n_sets"), F.sum("weight").alias("total")) \
+        .where("n_sets > 1").select("component", "total")
+    members = written(members.join(parts, "component"), "members")
+    bundles = -(-(members.where(F.col("total") <= BLOCK_SHINGLES).agg(F.sum("weight")).first()[0] or 0)
+                // BLOCK_SHINGLES) or 1
+    small = members.where(F.col("total") <= BLOCK_SHINGLES).select(
+        "set_key", "n_docs", "component", F.pmod(F.xxhash64("component"), F.lit(bundles)).alias("task"),
+        F.lit(0).alias("side"))
+    # A little more than the factor, so that rounding never puts linked sets two levels apart.
+    level = F.floor(F.log("size") / F.lit(float(np.log(101 / min_percent))))
+    large = members.where(F.col("total") > BLOCK_SHINGLES).withColumn("level", level)
+    cells = large.groupBy("component", "level").agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("blocks"))
+    others = cells.select("component", F.col("level").alias("other_level"),
+                          F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other_block"))
+    mine, other = F.struct("level", "block"), F.struct(F.col("other_level").alias("level"), F.col("other_block").alias("block"))
+    spread = large.join(cells, ["component", "level"]).withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks")) \
+        .join(others, "component").where("abs(level - other_level) <= 1").select(
+            "set_key", "n_docs", "component", F.xxhash64("component", F.least(mine, other), F.greatest(mine, other)).alias("task"),
+            F.when(mine == other, 0).when(mine < other, 1).otherwise(2).alias("side"))
+
+    def linked(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("component", "ascending"), ("side", "ascending")])
+        shingles = [_unpacked(value) for value in rows["shingles"]]
+        size, copies = np.array([len(one) for one in shingles]), rows["n_docs"].to_numpy()
+        side, names = rows["side"].to_numpy(), rows["component"].to_pylist()
+        total = np.zeros(len(rows), dtype=np.int64)
+        edges = [at for at in range(len(names) + 1) if at in (0, len(names)) or names[at] != names[at - 1]]
+        for start, end in zip(edges[:-1], edges[1:], strict=True):
+            inside = side[start] == 0
+            middle = start if inside else start + int((side[start:end] == 1).sum())
+            one, two = slice(start, end if inside else middle), slice(middle, end)
+            if not shingles[one] or not shingles[two]:
+                continue
+            common = common_shingles(shingles[one], shingles[two])
+            links = 100 * common >= min_percent * (size[one, None] + size[two] - common)
+            if inside:
+                np.fill_diagonal(links, False)
+            else:
+                total[two] += copies[one] @ links
+            total[one] += links @ copies[two]
+        return pa.table([rows["set_key"], pa.array(total)], ["set_key", "linked"])
+
+    return sets.select("set_key", "shingles").join(small.union(spread), "set_key").groupBy("task").applyInArrow(
+        linked, "set_key binary, linked bigint").groupBy("set_key").agg(F.sum("linked").alias("linked"))
+
+
+def link_sets(docs: DataFrame, records: DataFrame, doc_id: str, text: str,
+              min_percent: int) -> tuple[DataFrame, DataFrame]:
+    """``(set_key, component)`` of every set that may link with another, and these sets with their shingles.
+
+    A component is named by one of its keys.
+    """
     candidates = _candidates(records)
     live = candidates.select("set_key").distinct()
     chosen = written(records.join(live, "set_key", "left_semi").groupBy("set_key").agg(F.min("id").alias("id"))
@@ -267,24 +355,36 @@ def link_sets(docs: DataFrame, records: DataFrame, doc_id: str, text: str, min_p
         joined = components(links.select(F.col("one_component").alias("a"), F.col("other_component").alias("b")))
         labels = written(labels.join(joined, F.col("component") == F.col("a"), "left")
                          .select("set_key", F.coalesce("b", "component").alias("component")), "labels")
-    return labels
+    return labels, sets
+
 
+def _records(docs: DataFrame, doc_id: str, text: str, min_percent: int) -> DataFrame:
+    return written(set_records(docs, doc_id, text, frequent_shingles(docs, text), min_percent), "shingle-sets")
 
-def _grouped(docs: DataFrame, doc_id: str, text: str, min_percent: int) -> DataFrame:
-    """``(id, text_key, size, component)`` for each row of ``docs``; empty sets have no component."""
-    records = written(set_records(docs, doc_id, text, frequent_shingles(docs, text), min_percent), "shingle-sets")
-    labels = link_sets(docs, records, doc_id, text, min_percent)
+
+def _grouped(records: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(set_key, id, text_key, size, component)`` for each record; empty sets have no component."""
     return records.select("id", "text_key", "size", "set_key").join(labels, "set_key", "left").select(
-        "id", "text_key", "size", F.when(F.col("size") > 0, F.coalesce("component", "set_key")).alias("component"))
+        "set_key", "id", "text_key", "size",
+        F.when(F.col("size") > 0, F.coalesce("component", "set_key")).alias("component"))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     min_percent: int = MIN_PERCENT) -> DataFrame:
-    """``(id, n_shingles, component_id)`` for each row of ``docs``; the component is named by its smallest id."""
-    rows = _grouped(docs, doc_id, text, min_percent)
+    """``(id, n_shingles, component_id, n_links)`` for each row of ``docs``.
+
+    The component is named by its smallest id; ``n_links`` is the number of other rows that the row links with.
+    """
+    records = _records(docs, doc_id, text, min_percent)
+    labels, sets = link_sets(docs, records, doc_id, text, min_percent)
+    rows = _grouped(records, labels)
     smallest = rows.where("size > 0").groupBy("component").agg(F.min("id").alias("smallest"))
-    return rows.join(smallest, "component", "left").select(
-        "id", F.col("size").alias("n_shingles"), F.coalesce("smallest", "id").alias("component_id"))
+    equal = rows.where("size > 0").groupBy("set_key").agg((F.count("*") - 1).alias("equal")).where("equal > 0")
+    links = equal.join(count_links(labels, records, sets, min_percent), "set_key", "full").select(
+        "set_key", (F.coalesce("equal", F.lit(0)) + F.coalesce("linked", F.lit(0))).alias("n_links"))
+    return rows.join(smallest, "component", "left").join(links, "set_key", "left").select(
+        "id", F.col("size").alias("n_shingles"), F.coalesce("smallest", "id").alias("component_id"),
+        F.when(F.col("size") > 0, F.coalesce("n_links", F.lit(0))).otherwise(0).cast("bigint").alias("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -294,7 +394,9 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     Of rows that repeat an id and a text one stays. Different texts under one id, or without one, are different
     documents.
     """
-    texts = written(_grouped(docs, doc_id, text, min_percent).groupBy("id", "text_key").agg(
+    records = _records(docs, doc_id, text, min_percent)
+    labels, _ = link_sets(docs, records, doc_id, text, min_percent)
+    texts = written(_grouped(records, labels).groupBy("id", "text_key").agg(
         F.min("component").alias("component"), F.count("*").alias("n")), "near-duplicates")
     first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_key", "n")).alias("first")
     kept = texts.where("component is not null").groupBy("component").agg(first).select("first.id", "first.text_key", "first.n") \

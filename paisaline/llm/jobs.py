@@ -79,7 +79,7 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Size of each document's shingle set and the smallest document id of its group of near duplicates."""
+    """Size of each document's shingle set, the smallest id of its group of near duplicates, and its number of links."""
     return jaccard_join.near_duplicates(documents(spark, folder)).withColumnRenamed("id", "doc_id")
 
 

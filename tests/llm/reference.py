@@ -75,18 +75,20 @@ def text_measures(text: str | None) -> tuple[int, ...]:
 
 
 def near_duplicate_groups(rows: list[tuple[int, str | None]]) -> list[tuple]:
-    """``(id, set size, smallest linked id)`` per row, by comparing all pairs."""
+    """``(id, set size, smallest linked id, number of linked rows)`` per row, by comparing all pairs."""
     sets = []
     for _, text in rows:
         found = words(lower(text))
         sets.append({tuple(found[at: at + 5]) for at in range(max(1, len(found) - 4))} if found else set())
-    group = list(range(len(rows)))
+    group, links = list(range(len(rows))), Counter()
     for a, one in enumerate(sets):
         for b, other in enumerate(sets[:a]):
-            if one and other and 100 * len(one & other) >= 75 * len(one | other) and group[a] != group[b]:
+            if one and other and 100 * len(one & other) >= 75 * len(one | other):
+                links.update([a, b])
                 group = [group[b] if g == group[a] else g for g in group]
     smallest = {g: min(row[0] for row, h in zip(rows, group, strict=True) if g == h) for g in set(group)}
-    return [(row[0], len(found), smallest[g]) for row, found, g in zip(rows, sets, group, strict=True)]
+    return [(row[0], len(found), smallest[g], links[at])
+            for at, (row, found, g) in enumerate(zip(rows, sets, group, strict=True))]
 
 
 def without_repeats(rows: list[tuple[int, str | None]], window: int = 13) -> list[tuple]:

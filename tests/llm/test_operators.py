@@ -144,8 +144,10 @@ def test_near_copies_without_own_ids(spark):
         ["", "", *[prose(seed, 1)[0] for seed in (21, 22, 23, 24)]])
 
 
-def test_near_duplicate_chains(spark):
+@pytest.mark.parametrize("block_shingles", [jaccard_join.BLOCK_SHINGLES, 5000])
+def test_near_duplicate_chains(spark, monkeypatch, block_shingles):
     """Copies that differ from each other more than from their original still form one group."""
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", block_shingles)
     base, rows = prose(11, 120), []
     for n in range(60):
         copy = list(base)
