@@ -33,14 +33,20 @@ class Chunks(NamedTuple):
 
 
 def planes(values: np.ndarray) -> bytes:
-    """The bytes of ``values``, those of the same weight together: high bytes are mostly equal and compress away."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).tobytes("F")
+    """The number of low bytes that ``values`` need, and these bytes, those of the same weight together."""
+    parts = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize)
+    size = values.itemsize
+    while size > 1 and not parts[:, size - 1].any():
+        size -= 1
+    return bytes([size]) + parts[:, :size].tobytes("F")
 
 
 def from_planes(value: pa.Scalar, dtype) -> np.ndarray:
-    size = np.dtype(dtype).itemsize
-    values = np.frombuffer(value.as_buffer(), dtype=np.uint8).reshape(size, -1)
-    return np.ascontiguousarray(values.T).view(dtype).ravel()
+    data = np.frombuffer(value.as_buffer(), dtype=np.uint8)
+    found = data[1:].reshape(data[0], -1)
+    values = np.zeros((found.shape[1], np.dtype(dtype).itemsize), dtype=np.uint8)
+    values[:, : data[0]] = found.T
+    return values.view(dtype).ravel()
 
 
 def pack(shard, chunk, hashes: np.ndarray, notes: np.ndarray | None = None) -> tuple:

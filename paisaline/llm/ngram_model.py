@@ -17,6 +17,7 @@ counts as a token; null and empty texts have the end only. Without training rows
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -119,10 +120,12 @@ def _follow(kept: np.ndarray, context: np.ndarray, counts: np.ndarray) -> list[i
 
 def _restored(found: pa.Table, kind: str, shard: np.ndarray, width: int) -> np.ndarray:
     """Answers about hashes in the order in which the hashes were before ``by_shard`` dealt them out."""
-    rows = found.filter(pa.compute.equal(found["kind"], kind)).sort_by("shard")
-    notes = [from_planes(value, np.int64).reshape(-1, width) for value in rows["notes"]]
-    result = np.empty((len(shard), width), dtype=np.int64)
-    result[np.argsort(shard, kind="stable")] = np.concatenate(notes)
+    rows = found.select(["shard", "notes"]).filter(pa.compute.equal(found["kind"], kind)).sort_by("shard")
+    result, order, at = np.empty((len(shard), width), dtype=np.int64), np.argsort(shard, kind="stable"), 0
+    for value in rows["notes"]:
+        part = from_planes(value, np.int64).reshape(-1, width)
+        result[order[at: at + len(part)]] = part
+        at += len(part)
     return result
 
 
@@ -190,7 +193,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
         result = np.empty(len(hashes), dtype=np.int64)
         result[order] = 2 * np.add.reduceat(counts[order], first)[group] + (
             chunk[order] == np.minimum.reduceat(chunk[order], first)[group])
-        yield from _addressed(result, source, rows)
+        yield from _addressed(result.__getitem__, source, rows)
 
     def pair_counts(chunk: int, docs: pa.Table, found: pa.Table) -> pa.Table:
         if not len(docs):
@@ -222,23 +225,34 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
 
     def sums_of(hashes: np.ndarray, rows: pa.Table) -> tuple[np.ndarray, ...]:
         """An order by hash, each place's range and the start of each range in it, and the sums of each range."""
-        kept = np.concatenate([from_planes(value, np.int64).reshape(-1, FIELDS) for value in rows["notes"]])
+        kept, at = np.empty((FIELDS, len(hashes)), dtype=np.int64), 0
+        for value in rows["notes"]:
+            part = from_planes(value, np.int64).reshape(-1, FIELDS)
+            kept[:, at: at + len(part)] = part.T
+            at += len(part)
         order, first, group = by_value(hashes)
-        return order, first, group, np.add.reduceat(kept[order], first)
+        sums = np.empty((len(first), FIELDS), dtype=np.int64)
+        for field in range(FIELDS):
+            sums[:, field] = np.add.reduceat(kept[field][order], first)
+        return order, first, group, sums
 
     def summed_pairs(hashes: np.ndarray, source: np.ndarray, rows: pa.Table):
         order, first, group, sums = sums_of(hashes, rows)
         chunk = rows["chunk"].to_numpy()[source][order]
-        result = np.empty((len(hashes), FIELDS), dtype=np.int64)
-        result[order] = sums[group]
-        result[order, COUNT] = chunk == np.minimum.reduceat(chunk, first)[group]
-        yield from _addressed(result, source, rows)
+        place, owner = np.empty_like(group), np.empty(len(group), dtype=bool)
+        place[order], owner[order] = group, chunk == np.minimum.reduceat(chunk, first)[group]
+
+        def noted(part: slice) -> np.ndarray:
+            notes = sums[place[part]]
+            notes[:, COUNT] = owner[part]
+            return notes
+        yield from _addressed(noted, source, rows)
 
     def summed(hashes: np.ndarray, source: np.ndarray, rows: pa.Table):
         order, first, group, sums = sums_of(hashes, rows)
-        result = np.empty((len(hashes), FIELDS), dtype=np.int64)
-        result[order] = sums[group]
-        yield from _addressed(result, source, rows)
+        place = np.empty_like(group)
+        place[order] = group
+        yield from _addressed(lambda part: sums[place[part]], source, rows)
         before = sums[(hashes[order][first] != TOTALS), BEFORE]
         summary = [(before > 0).sum(), *[(before == k).sum() for k in (1, 2, 3, 4)]]
         yield pack(rows["shard"][0].as_py(), -1, np.zeros(0, dtype=np.uint64), np.array(summary, dtype=np.int64))
@@ -282,8 +296,8 @@ def _numbers(batches):
         yield pa.RecordBatch.from_arrays([pa.array(rows[:, k]) for k in range(5)], list("abcde"))
 
 
-def _addressed(result: np.ndarray, source: np.ndarray, rows: pa.Table):
+def _addressed(result: Callable[[slice], np.ndarray], source: np.ndarray, rows: pa.Table):
     """The results for each row's hashes, in their order, addressed to the chunk that asked."""
     edges = np.searchsorted(source, np.arange(len(rows) + 1))
     for at, (shard, chunk) in enumerate(zip(rows["shard"].to_pylist(), rows["chunk"].to_pylist(), strict=True)):
-        yield pack(shard, chunk, np.zeros(0, dtype=np.uint64), result[edges[at]: edges[at + 1]])
+        yield pack(shard, chunk, np.zeros(0, dtype=np.uint64), result(slice(edges[at], edges[at + 1])))
