@@ -25,7 +25,6 @@ FIXED_KINDS = KINDS[:4]
 #: A pattern needs this many different known identifiers, and this score, to find others.
 MIN_SUPPORT = 5
 MIN_SCORE = 0.8
-ROUNDS = 3
 
 # A match can only begin where its run of characters begins, or where the last match ended. Saying so keeps the
 # search linear on long runs.
@@ -121,24 +120,31 @@ def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFra
                         let(F.col("entities"), lambda found: candidates(F.col("text"), found)).alias("candidates"))
 
 
-def learn_patterns(scanned: DataFrame, rounds: int = ROUNDS, min_support: int = MIN_SUPPORT,
-                   min_score: float = MIN_SCORE) -> DataFrame:
-    """``(pattern, score)`` of the patterns whose candidates are identifiers."""
+def learn_patterns(scanned: DataFrame, min_support: int = MIN_SUPPORT, min_score: float = MIN_SCORE) -> DataFrame:
+    """``(pattern, score)`` of the patterns whose candidates are identifiers.
+
+    Scores only rise from turn to turn. The last turn adds no pattern and raises no score by a thousandth, as a higher
+    score can still bring in a further pattern.
+    """
     edges = scanned.select(F.explode("candidates").alias("word")).groupBy("word.pattern", "word.value") \
         .agg(F.max("word.known").cast("double").alias("seed"))
     # Patterns that precede few different values can't reach the support.
     frequent = edges.groupBy("pattern").count().where(F.col("count") >= min_support).select("pattern")
     edges = written(edges.join(frequent, "pattern", "left_semi"), "pattern-graph")
     scores = edges.select("value", F.col("seed").alias("score")).groupBy("value").agg(F.max("score").alias("score"))
-    for _ in range(rounds):
+    before = (0, 0)
+    while True:
         patterns = edges.join(scores, "value").groupBy("pattern").agg(
             F.avg("score").alias("score"), F.sum("score").alias("support")) \
             .where((F.col("support") >= min_support) & (F.col("score") >= min_score)).select("pattern", "score")
         patterns = written(patterns, "patterns")
+        state = tuple(patterns.agg(F.count("*"), F.coalesce(F.sum(F.floor(F.col("score") * 1000)), F.lit(0))).first())
+        if state <= before:
+            return patterns
+        before = state
         reached = edges.join(patterns, "pattern", "left").groupBy("value").agg(
             F.greatest(F.max("seed"), F.coalesce(F.max("score"), F.lit(0.0))).alias("score"))
         scores = reached
-    return patterns
 
 
 def discovered(scanned: DataFrame, patterns: DataFrame) -> DataFrame:

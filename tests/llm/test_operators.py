@@ -53,6 +53,18 @@ def test_contexts_reveal_identifiers(spark):
     assert masked[21] == texts[21]
 
 
+def test_long_chains_of_contexts(spark):
+    """Each context is only good once the identifiers of the one before are known."""
+    # Made-up access tokens and identifiers.
+    known = [f"{n:032x}" for n in range(60)]
+    links = [[f"id-{step}-{n}" for n in range(10)] for step in range(7)]
+    words = [(f"step{chr(97 + step)} is {value}", value) for step in range(7)
+             for value in [*known, *(links[step - 1] if step else []), *links[step]]]
+    docs = spark.createDataFrame([(n, text) for n, (text, _) in enumerate(words)], "doc_id int, text string")
+    found = {row["id"]: row["entities"] for row in pii.find_entities(docs).collect()}
+    assert all(len(found[n]) == 1 for n in range(len(words)))
+
+
 def test_masking_covers_overlapping_entities(spark):
     # Made-up numbers, address and token: the phone number runs on into what follows it.
     token = "7" + "ab" * 16
