@@ -16,6 +16,7 @@ from paisaline.llm import (
     quality_rules,
     repeats,
     sharding,
+    whitening,
 )
 from paisaline.sources.tables import read_table
 
@@ -120,3 +121,15 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
                                         metadata=QUALITY_METADATA, output="score")
     return scored.select("doc_id", (_id_fold() == 0).alias("held_out"), "score",
                          (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"))
+
+
+def whitened_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Whitened embeddings, one row per vector and component, with the share of the variance that each explains."""
+    vectors = read_table(spark, folder, "embeddings")
+    model = whitening.fit(vectors)
+    values = whitening.whiten(vectors, model).select("id", "deviation", F.posexplode("whitened"))
+    explained = F.array(*map(F.lit, model.explained)).cast("array<double>")
+    return values.select(
+        F.col("id").alias("vec_id"), (F.col("pos") + 1).alias("component"), F.lit(model.rows).cast("bigint").alias("n"),
+        "deviation", F.col("col").alias("whitened"), F.get(explained, F.col("pos")).alias("explained"),
+        F.lit(model.identity_error).cast("double").alias("identity_error"))
