@@ -11,6 +11,7 @@ from paisaline.llm import (
     decontaminate,
     jaccard_join,
     ngram_model,
+    periodic,
     pii,
     quality_model,
     quality_rules,
@@ -133,3 +134,17 @@ def whitened_components(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("vec_id"), (F.col("pos") + 1).alias("component"), F.lit(model.rows).cast("bigint").alias("n"),
         "deviation", F.col("col").alias("whitened"), F.get(explained, F.col("pos")).alias("explained"),
         F.lit(model.identity_error).cast("double").alias("identity_error"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every text: their number, the most repetitive one, and digests of all and of what is left."""
+    found = docs.select("doc_id", periodic.periodic_runs("text").alias("found")).select("doc_id", "found.runs", "found.text")
+    listed = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    # Ratios of word counts differ as doubles whenever they differ at all.
+    ranked = F.array_max(F.transform("runs", lambda run: F.struct(
+        run["length"] / run["period"], -run["start"], -run["period"], run["length"].alias("length"),
+        run["start"].alias("start"), run["period"].alias("period"))))
+    return found.withColumn("top", ranked).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
