@@ -16,6 +16,7 @@ from paisaline.llm import (
     quality_model,
     quality_rules,
     repeats,
+    secret_scan,
     sharding,
     whitening,
 )
@@ -148,3 +149,16 @@ def run_digests(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "top.start", "top.length", "top.period",
         F.expr("1000 * top.length div top.period").alias("exponent_milli"),
         F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of secrets per document: the basic rules (counts and digest) and all rules (listing)."""
+    basic = [rule.kind for rule in secret_scan.RULES[:3]]
+    kinds = F.array(*[F.lit(rule.kind) for rule in secret_scan.RULES])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint")
+    return secret_scan.find_secrets(documents(spark, folder)).select(
+        F.col("id").alias("doc_id"), *[count(at).alias(f"n_{kind}") for at, kind in enumerate(basic)],
+        F.sha2(listed(F.filter("secrets", lambda s: s["kind"] < len(basic))), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"))
