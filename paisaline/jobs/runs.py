@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from paisaline.jobs import partners as partner_jobs
 from paisaline.jobs.common import NOW, RUN_DATE, lending_events, raw
 from paisaline.jobs.common import loans as current_loans
-from paisaline.operators import checks
-from paisaline.plans import events, external, lending, partners, reconcile, runs
+from paisaline.plans import daily, events, external, lending, partners, reconcile, runs
 from paisaline.session import new_work_dir
 from paisaline.sources.store import TableStore
 
@@ -46,38 +45,17 @@ def customer_app_refresh(spark: SparkSession, folder: str, now=NOW) -> DataFrame
     return summary.select(*lending.CUSTOMER_SUMMARY_COLUMNS)
 
 
-def lending_daily_risk(spark: SparkSession, folder: str, run_date=RUN_DATE) -> DataFrame:
-    """Runs the daily risk job for the day before and for ``run_date``; each day reads the stored day before."""
+def lending_daily_risk(spark: SparkSession, folder: str, run_date=RUN_DATE, root: str | None = None) -> DataFrame:
+    """Runs the daily risk job into the tables under ``root`` (new ones by default); returns the day's loan facts."""
+    root = root or new_work_dir(spark, "daily-risk")
     loans = current_loans(spark, folder).persist()
-    root = new_work_dir(spark, "daily-risk")
-    store = TableStore(spark, root)
-    day_path = f"{root}/loan_daily"
-    previous = None
-    for day in [run_date - dt.timedelta(days=1), run_date]:
-        fact = lending.loan_daily(loans, day, previous=previous)
-        # Each day is its own partition folder: rerunning a day replaces that day only.
-        fact.drop("as_of_date").write.mode("errorifexists").parquet(f"{day_path}/as_of_date={day.isoformat()}")
-        previous = spark.read.parquet(f"{day_path}/as_of_date={day.isoformat()}").withColumn(
-            "as_of_date", F.lit(day))
-    milestones = lending.loan_milestones(loans)
-    store.write(milestones, "milestones", 0)
-    store.write(lending.portfolio_daily(previous), "portfolio", 0)
     applications = events.applications_current(lending_events(spark, folder))
-    store.write(lending.disbursals_daily(loans, applications, run_date), "disbursals", 0)
-    store.write(lending.funnel_daily(applications, run_date), "funnel", 0)
-    store.write(lending.collections_daily(events.explode_installments(loans), run_date), "collections", 0)
-    vintage = store.write(lending.vintage_curves(spark.read.parquet(store.path("milestones", 0)), run_date),
-                          "vintage", 0)
-    store.write(lending.roll_rates(loans, run_date), "roll_rates", 0)
-    ties = checks.check_ties(previous, spark.read.parquet(store.path("portfolio", 0)),
-                             ["as_of_date", "lender_id", "product_code"],
-                             {"loans": "loans", "pos_paise": "pos_paise", "overdue_paise": "overdue_paise"}).count()
-    falls = checks.check_vintage_monotonic(vintage).count()
-    store.commit({"run_id": 0, "run_date": str(run_date), "portfolio_ties": ties, "vintage_falls": falls})
+    daily.lending_risk(spark, loans, applications, events.explode_installments(loans), root, run_date)
     loans.unpersist()
-    return previous.select("as_of_date", "loan_id", "customer_id", "lender_id", "product_code", "pos_paise",
-                      "overdue_paise", "installments_overdue", "oldest_overdue_due_date", "dpd", "dpd_bucket",
-                      "is_npa", "npa_since_date", "cohort_month", "mob")
+    return daily.risk_table(spark, root, "loan_day").filter(F.col("as_of_date") == F.lit(run_date)).select(
+        "as_of_date", "loan_id", "customer_id", "lender_id", "product_code", "pos_paise", "overdue_paise",
+        "installments_overdue", "oldest_overdue_due_date", "dpd", "dpd_bucket", "is_npa", "npa_since_date",
+        "cohort_month", "mob")
 
 
 def partner_daily_reconciliation(spark: SparkSession, folder: str, run_date=RUN_DATE) -> DataFrame:

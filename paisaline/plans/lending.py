@@ -75,6 +75,32 @@ def day_state(d: Column, installments: str = "installments") -> Column:
     )
 
 
+def npa_since(d: Column) -> Column:
+    """First day of the unbroken run of NPA days up to ``d``, judging every day since the disbursal; NULL if not NPA.
+
+    A loan becomes NPA when an installment has been due for more than 90 days, and stays NPA while it owes anything
+    overdue. The days with either are spans of its installments. Spans that touch form one stretch, which is NPA from
+    its first day with such an old installment to its end, so one pass over the sorted spans replaces a row per day.
+    """
+    day, first_day = F.lit(None).cast("date"), F.col("disbursal_date")
+
+    def span(x: Column) -> Column:
+        end = F.coalesce(x.fully_paid_date, F.date_add(d, 1))
+        old = F.greatest(F.date_add(x.due_date, NPA_DPD), first_day)
+        return F.struct(F.when(_overdue_amount(x) > 0, F.greatest(x.due_date, first_day)).otherwise(old).alias("start"),
+                        end.alias("end"), F.when((old < end) & (old <= d), old).alias("npa"))
+
+    def extend(stretch: Column, s: Column) -> Column:
+        touches = F.coalesce(s.start <= stretch.end, F.lit(False))
+        return F.struct(F.when(touches, F.greatest(stretch.end, s.end)).otherwise(s.end).alias("end"),
+                        F.when(touches, F.least(stretch.npa, s.npa)).otherwise(s.npa).alias("npa"))
+
+    dated = F.filter("installments", lambda x: x.due_date.isNotNull())
+    spans = F.array_sort(F.filter(F.transform(dated, span), lambda s: (s.start < s.end) & (s.start <= d)))
+    return F.aggregate(spans, F.struct(day.alias("end"), day.alias("npa")), extend,
+                       lambda stretch: F.when(stretch.end > d, stretch.npa))
+
+
 def bucket_of(dpd: Column, is_npa: Column) -> Column:
     expr = F.when(is_npa, F.lit(NPA_BUCKET))
     for lo, hi, name in BUCKETS:
@@ -116,10 +142,13 @@ def _day_columns(prefix: str, d: Column) -> list[Column]:
     ]
 
 
-def _chain(loans: DataFrame, as_of, chain_days: int, previous: DataFrame | None) -> DataFrame:
+def _chain(loans: DataFrame, as_of, chain_days: int | None, previous: DataFrame | None) -> DataFrame:
     """Loans with day columns for D - chain_days .. D; the last prefix is 'd0'."""
     d = _date(as_of)
     df = loans
+    if previous is None and chain_days is None:
+        return df.withColumns({"d0_on": in_scope(d), "d0_s": day_state(d)}).withColumn(
+            "d0_since", F.when(F.col("d0_on"), npa_since(d))).withColumn("d0_npa", F.col("d0_since").isNotNull())
     if previous is not None:
         prev = previous.select(F.col("loan_id").alias("__pl"), F.col("is_npa").alias("p_npa"),
                                F.col("npa_since_date").alias("p_since"))
@@ -133,12 +162,12 @@ def _chain(loans: DataFrame, as_of, chain_days: int, previous: DataFrame | None)
     return df
 
 
-def loan_daily(loans: DataFrame, as_of, previous: DataFrame | None = None, chain_days: int = 1) -> DataFrame:
+def loan_daily(loans: DataFrame, as_of, previous: DataFrame | None = None, chain_days: int | None = 1) -> DataFrame:
     """Loan-day fact for ``as_of``: POS, overdue, inclusive DPD, bucket, sticky NPA, cohort and MOB.
 
     ``previous`` is the stored fact of the day before (loan_id, is_npa,
     npa_since_date). Without it the previous ``chain_days`` days are derived
-    from the schedule, the earliest of them with no earlier day.
+    from the schedule, the earliest of them with no earlier day; None judges every day since the disbursal.
     """
     d = _date(as_of)
     df = _chain(loans, d, chain_days, previous)
@@ -305,12 +334,12 @@ def vintage_rates(vintage: DataFrame) -> DataFrame:
 ROLL_COLUMNS = ["as_of_month", "lender_id", "product_code", "from_bucket", "to_bucket", "loans", "from_pos_paise"]
 
 
-def roll_rates(loans: DataFrame, as_of, chain_days: int = 1) -> DataFrame:
+def roll_rates(loans: DataFrame, as_of, chain_days: int | None = 1) -> DataFrame:
     """Bucket transitions from the previous month-end to ``as_of`` (a month-end); empty on other days.
 
     Both month-ends are evaluated on each loan row, so no join is needed. A
     loan off the book at ``as_of`` goes to WRITTEN_OFF, CLOSED or NOT_IN_SNAPSHOT.
-    Loans new since the previous month-end do not appear.
+    Loans new since the previous month-end do not appear. ``chain_days`` is that of ``loan_daily``.
     """
     d = _date(as_of)
     prev_end = F.last_day(F.add_months(d, -1))
