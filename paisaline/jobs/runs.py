@@ -58,23 +58,29 @@ def lending_daily_risk(spark: SparkSession, folder: str, run_date=RUN_DATE, root
         "cohort_month", "mob")
 
 
-def partner_daily_reconciliation(spark: SparkSession, folder: str, run_date=RUN_DATE) -> DataFrame:
-    """Approves, versions and reconciles, writing every output to a fresh run folder, then prunes raw files."""
-    root = new_work_dir(spark, "partner-daily")
-    store = TableStore(spark, root)
+def partner_daily_reconciliation(spark: SparkSession, folder: str, run_date=RUN_DATE,
+                                 root: str | None = None) -> DataFrame:
+    """Approves, versions and reconciles into the tables under ``root`` (new ones by default), then prunes raw files.
+
+    Items of the last days and of restated dates replace those of earlier runs; items of other dates stay.
+    """
+    store = TableStore(spark, root or new_work_dir(spark, "partner-daily"))
+    run = daily.next_run(store)
     book = partner_jobs.PartnerBook(spark, folder, run_date)
-    store.write(book.approval, "approval", 0)
-    versions = store.write(book.versions, "versions", 0)
-    store.write(partners.partner_record_changes(versions), "changes", 0)
+    store.write(book.approval, "approval", run)
+    versions = store.write(book.versions, "versions", run)
+    store.write(partners.partner_record_changes(versions), "changes", run)
     items = partner_jobs.items(spark, folder, run_date, book)
-    items = store.write(items, "items", 0, partition_by=["business_date"])
-    store.write(reconcile.reconciliation_breaks(items, run_date), "breaks", 0)
-    store.write(reconcile.reconciliation_daily(items), "daily", 0)
+    restated = [row["business_date"] for row in book.restated.collect()]  # calendar days, so few
+    days = daily.days_until(run_date, reconcile.OUTPUT_DAYS) + restated
+    items = store.replace_days(items, "items", run, "business_date", days)
+    store.write(reconcile.reconciliation_breaks(items, run_date), "breaks", run)
+    store.write(reconcile.reconciliation_daily(items), "daily", run)
     sources = reconcile.source_totals(partner_jobs.movements(spark, folder), book.current, run_date, book.restated)
     unbalanced = reconcile.check_reconciliation_balances(items, sources).count()
-    store.write(partners.prune_snapshots(raw(spark, folder, "partner_lines"), run_date), "raw_partner_lines", 0,
+    store.write(partners.prune_snapshots(raw(spark, folder, "partner_lines"), run_date), "raw_partner_lines", run,
                 partition_by=["vendor", "snapshot_date"])
-    store.commit({"run_id": 0, "run_date": str(run_date), "unbalanced": unbalanced})
+    store.commit({"run_id": run, "run_date": str(run_date), "unbalanced": unbalanced})
     return items.select("item_key", "side", "item_id", "match_pair_id", "vendor", "business_date", "payment_ref",
                         "amount_paise", "result")
 

@@ -63,13 +63,12 @@ def hop_counts(outbox: DataFrame, raw: DataFrame, history: DataFrame, day, topic
     rw = raw.filter(F.col("topic") == topic).select("event_id", instant_from_text("occurred_at").alias("t"))
     hs = history.select("event_id", F.col("event_time_utc").alias("t"))
 
-    def per_hour(df: DataFrame, name: str, distinct: bool = True) -> DataFrame:
+    def per_hour(df: DataFrame, name: str) -> DataFrame:
         rows = df.filter(business_date("t") == d).select(business_hour_start("t").alias("event_hour"), "event_id")
-        agg = F.countDistinct("event_id") if distinct else F.count(F.lit(1))
-        return rows.groupBy("event_hour").agg(agg.cast("bigint").alias(name))
+        return rows.groupBy("event_hour").agg(F.countDistinct("event_id").cast("bigint").alias(name))
 
     j = per_hour(ob, "outbox_events").join(per_hour(rw, "raw_events"), "event_hour", "full_outer").join(
-        per_hour(hs, "history_events", distinct=False), "event_hour", "full_outer")
+        per_hour(hs, "history_events"), "event_hour", "full_outer")
     zero = F.lit(0).cast("bigint")
     return j.select("event_hour", *[F.coalesce(c, zero).alias(c) for c in
                                     ["outbox_events", "raw_events", "history_events"]]).withColumn(

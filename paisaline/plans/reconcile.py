@@ -22,6 +22,9 @@ CANDIDATE_COLUMNS = ["side", "item_id", "business_unit", "vendor", "customer_id"
 ITEM_COLUMNS = ["item_key", "side", "item_id", "match_pair_id", "business_unit", "vendor", "business_date",
                 "payment_ref", "amount_paise", "result", "reconciled_for_run_date"]
 
+#: Items dated in this many days up to the run date are reconciled again by each run.
+OUTPUT_DAYS = 8
+
 
 def _d(run_date) -> Column:
     return F.lit(run_date).cast("date")
@@ -145,7 +148,7 @@ def match_secondary(internal: DataFrame, partner: DataFrame, exact: DataFrame, b
 
 
 def reconcile_items(internal: DataFrame, partner: DataFrame, run_date, restated: DataFrame | None = None,
-                    output_days: int = 8, band: int = 2, timing_days: int = 1) -> DataFrame:
+                    output_days: int = OUTPUT_DAYS, band: int = 2, timing_days: int = 1) -> DataFrame:
     """Every item of both sides once, with a result, a pair ID and the run date.
 
     ``internal`` and ``partner`` are ranked candidates. Unpaired internal items
