@@ -1,7 +1,8 @@
 """Near-duplicate documents by a grouped prefix join on the Jaccard similarity of their word shingles.
 
-Shingles get one global order, rare ones first. Two sets whose similarity reaches the threshold must share a
-shingle among the first ``n - ceil(threshold * n) + 1`` of each (their prefixes).
+Shingles get one global order, rare ones in the whole corpus first. Two sets whose similarity reaches the threshold
+``t`` must share a shingle among the first ``n - ceil(t * n) + 1`` of the larger one (its prefix) and the first
+``n - ceil(2 * t / (1 + t) * n) + 1`` of the smaller one.
 
 1. Documents with equal shingle sets are one *set*; sets with the same prefix and size are one *group*.
 2. Groups that share a prefix shingle are candidates; groups are then expanded to their sets.
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from paisaline.llm.components import components
+from paisaline.llm.exchange import from_planes, planes
 from paisaline.llm.tables import written
 from paisaline.llm.words import grams, hash_words, mix, run_hash, slices, text_of_words
 from paisaline.operators.joins import bounded_broadcast
@@ -35,8 +37,10 @@ from paisaline.operators.joins import bounded_broadcast
 SHINGLE_WORDS = 5
 #: Two sets link when 100 * intersection >= MIN_PERCENT * union.
 MIN_PERCENT = 75
-#: Shingles whose frequency is sent to the workers; it only affects which shingles count as rare.
-FREQUENT_CAPACITY = 1_000_000
+#: Counters for the frequency of shingles, whatever the size of the corpus, and the parts in which they are added up.
+COUNTERS, COUNTER_PARTS = 2**22, 64
+#: Tables of counters are added in groups of tasks by these remainders.
+COUNT_GROUPS = (1024, 1)
 #: Broadcast limit for single numbers.
 MAX_BROADCAST_KEYS = 1_000_000
 #: Broadcast limit for pairs of set keys.
@@ -51,8 +55,6 @@ HUBS = (1, 4)
 BLOCK_SHINGLES, SET_WEIGHT = 1_000_000, 500
 #: Distinct shingles that are compared at once.
 COMPARED = 4096
-#: Texts are cut into larger slices to see which shingles repeat.
-COUNT_SLICE_BYTES = 3_000_000
 
 
 def shingle_sets(texts: pa.Array, length: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -70,35 +72,39 @@ def shingle_sets(texts: pa.Array, length: int = SHINGLE_WORDS) -> tuple[np.ndarr
     return hashes[new], np.searchsorted(text[new], np.arange(len(texts) + 1))
 
 
-def frequent_shingles(docs: DataFrame, text: str, capacity: int = FREQUENT_CAPACITY) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles and their counts, sorted by shingle, at most ``capacity`` of them.
+def _counter(hashes: np.ndarray) -> np.ndarray:
+    return (mix(hashes) % np.uint64(COUNTERS)).astype(np.int64)
 
-    Counts cover all documents, but leave out shingles that only one document of a slice has.
+
+def shingle_counts(docs: DataFrame, text: str) -> np.ndarray:
+    """In how many documents the shingles of each counter occur, over the whole corpus.
+
+    Shingles that share a counter are counted together. The table has a fixed size; it only says which shingles are rare.
     """
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["part", "counts"]
+
+    def packed(total: np.ndarray, first: int = 0) -> pa.RecordBatch:
+        parts = total.reshape(-1, COUNTERS // COUNTER_PARTS)
+        return pa.RecordBatch.from_arrays([pa.array(range(first, first + len(parts)), pa.int32()),
+                                           pa.array([planes(part) for part in parts], pa.binary())], names)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, dtype=np.int64)
         for batch in batches:
-            for start, end in slices(batch.column(0), COUNT_SLICE_BYTES):
-                values, counts = np.unique(shingle_sets(batch.column(0).slice(start, end - start))[0],
-                                           return_counts=True)
-                many = counts > 1
-                yield pa.RecordBatch.from_arrays([pa.array(values[many].view(np.int64)), pa.array(counts[many])],
-                                                 ["shingle", "n"])
-
-    counted = written(docs.select(text).mapInArrow(repeated, "shingle bigint, n bigint")
-                      .groupBy("shingle").agg(F.sum("n").alias("n")), "shingle-counts")
-    # The histogram has one row per power of 1.1, so the driver picks the lowest count that fits the capacity.
-    steps = counted.groupBy(F.floor(F.log(1.1, "n")).alias("step")).count().orderBy(F.desc("step")).collect()
-    kept, least = 0, None
-    for step, count in steps:
-        if kept + count > capacity:
-            break
-        kept, least = kept + count, step
-    if least is None:
-        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
-    table = counted.where(F.floor(F.log(1.1, "n")) >= least).toArrow()
-    shingles = table["shingle"].to_numpy().view(np.uint64)
-    order = np.argsort(shingles)
-    return shingles[order], table["n"].to_numpy()[order]
+            for start, end in slices(batch.column(0)):
+                np.add.at(total, _counter(shingle_sets(batch.column(0).slice(start, end - start))[0]), 1)
+        yield packed(total)
+
+    def added(rows: pa.Table) -> pa.Table:
+        total = sum(from_planes(value, np.int64) for value in rows["counts"])
+        return pa.Table.from_batches([packed(total, rows["part"][0].as_py())]).append_column("task", rows["task"].slice(0, 1))
+
+    tables = docs.select(text).mapInArrow(counted, "part int, counts binary").withColumn("task", F.spark_partition_id())
+    for groups in COUNT_GROUPS:
+        tables = tables.withColumn("task", F.col("task") % groups).groupBy("part", "task").applyInArrow(
+            added, "part int, counts binary, task int")
+    parts = tables.orderBy("part").toArrow()["counts"]
+    return np.concatenate([from_planes(value, np.int64) for value in parts] or [np.zeros(COUNTERS, dtype=np.int64)])
 
 
 def set_keys(hashes: np.ndarray, text: np.ndarray, count: int) -> pa.Array:
@@ -114,23 +120,17 @@ def _sums(values: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
     return total[edges[1:]] - total[edges[:-1]]
 
 
-def set_records(docs: DataFrame, doc_id: str, text: str, frequent: tuple[np.ndarray, np.ndarray],
-                min_percent: int) -> DataFrame:
+def set_records(docs: DataFrame, doc_id: str, text: str, counts: np.ndarray, min_percent: int) -> DataFrame:
     """Per document: key of its text, size and key of its shingle set, the key of its group, and its prefix."""
     kind = docs.schema[doc_id].dataType.simpleString()
 
     def recorded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts = frequent
         for batch in batches:
             for start, end in slices(batch.column(1)):
                 hashes, first = shingle_sets(batch.column(1).slice(start, end - start))
                 size = np.diff(first)
                 text = np.repeat(np.arange(end - start), size)
-                often = np.zeros(len(hashes), dtype=np.int64)
-                if len(known):
-                    place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                    often = np.where(known[place] == hashes, counts[place], 0)
-                order = np.lexsort((hashes, often, text))
+                order = np.lexsort((hashes, counts[_counter(hashes)], text))
                 length = np.where(size > 0, size - -(-min_percent * size // 100) + 1, 0)
                 inside = np.arange(len(hashes)) - first[text] < length[text]
                 prefix, of = hashes[order][inside], text[inside]
@@ -208,19 +208,24 @@ def _verified(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
         .select(*pairs.columns)
 
 
-def _candidates(records: DataFrame) -> DataFrame:
-    """Rows ``(token, set_key, size)`` of the sets that share a prefix shingle, or their whole group, with others."""
+def _candidates(records: DataFrame, min_percent: int) -> DataFrame:
+    """Rows ``(token, set_key, size, short)`` of the sets that share a prefix shingle, or their whole group, with others.
+
+    ``short`` marks shingles in the part of the prefix that counts where the set is the smaller one of a pair.
+    """
     filled = records.where("size > 0")
-    tokens = filled.select("group_key", F.explode("prefix").alias("token"))
-    shared = tokens.groupBy("token").agg(F.min("group_key").alias("low"), F.max("group_key").alias("high")) \
-        .where("low != high").select("token")
+    tokens = filled.select("group_key", F.posexplode("prefix").alias("at", "token"), F.expr(
+        f"at <= size - ceil({2 * min_percent} * size / {100 + min_percent})").alias("short"))
+    shared = tokens.groupBy("token").agg(F.min("group_key").alias("low"), F.max("group_key").alias("high"),
+                                         F.bool_or("short").alias("any_short")) \
+        .where("low != high and any_short").select("token")
     shared = bounded_broadcast(written(shared, "shared-shingles"), MAX_BROADCAST_KEYS)
     tokens = tokens.join(shared, "token", "left_semi").distinct()
     sets = written(filled.select("group_key", "set_key", "size").distinct(), "sets")
     within = sets.groupBy("group_key").count().where("count > 1") \
-        .select("group_key", F.xxhash64("group_key", F.lit("group")).alias("token"))
-    return written(tokens.select("group_key", "token").union(within).join(sets, "group_key")
-                   .select("token", "set_key", "size"), "candidates")
+        .select("group_key", F.xxhash64("group_key", F.lit("group")).alias("token"), F.lit(True).alias("short"))
+    return written(tokens.select("group_key", "token", "short").union(within).join(sets, "group_key")
+                   .select("token", "set_key", "size", "short"), "candidates")
 
 
 def _pairs(rows: DataFrame, hubs: int | None, min_percent: int) -> DataFrame:
@@ -235,14 +240,14 @@ def _pairs(rows: DataFrame, hubs: int | None, min_percent: int) -> DataFrame:
                                          F.count("*").alias("parts")).where("parts > 1").select("token", "main")
     outside = rows.join(largest, "token").where(F.col("component") != F.col("main.component")) \
         .select("token", F.col("set_key").alias("one"), F.col("size").alias("one_size"),
-                F.col("component").alias("one_component"), "main")
+                F.col("component").alias("one_component"), F.col("short").alias("one_short"), "main")
     sizes_fit = F.expr(f"100 * least(one_size, size) >= {min_percent} * greatest(one_size, size)")
     columns = ["one", "other", "one_component", "other_component"]
     if hubs is None:
-        other = rows.select("token", F.col("set_key").alias("other"), "size",
+        other = rows.select("token", F.col("set_key").alias("other"), "size", "short",
                             F.col("component").alias("other_component"))
-        return outside.join(other, "token").where(sizes_fit & F.expr("one_component != other_component")) \
-            .select(*columns).distinct()
+        may_link = F.expr("one_component != other_component and (one_short and one_size <= size or short and size <= one_size)")
+        return outside.join(other, "token").where(sizes_fit & may_link).select(*columns).distinct()
     met = outside.select("one", F.col("main.hub.set_key").alias("other"), "one_component",
                          F.col("main.component").alias("other_component"), "one_size", F.col("main.hub.size")) \
         .where(sizes_fit).groupBy(*columns).count()
@@ -335,7 +340,7 @@ def link_sets(docs: DataFrame, records: DataFrame, doc_id: str, text: str,
 
     A component is named by one of its keys.
     """
-    candidates = _candidates(records)
+    candidates = _candidates(records, min_percent)
     live = candidates.select("set_key").distinct()
     chosen = written(records.join(live, "set_key", "left_semi").groupBy("set_key").agg(F.min("id").alias("id"))
                      .select(F.col("id").alias("_match_id")).distinct(), "live-documents")
@@ -359,7 +364,7 @@ def link_sets(docs: DataFrame, records: DataFrame, doc_id: str, text: str,
 
 
 def _records(docs: DataFrame, doc_id: str, text: str, min_percent: int) -> DataFrame:
-    return written(set_records(docs, doc_id, text, frequent_shingles(docs, text), min_percent), "shingle-sets")
+    return written(set_records(docs, doc_id, text, shingle_counts(docs, text), min_percent), "shingle-sets")
 
 
 def _grouped(records: DataFrame, labels: DataFrame) -> DataFrame:
