@@ -50,7 +50,9 @@ SHINGLE_BYTES = 6
 #: A set's outline counts its shingles in this many slots, up to FULL_SLOT each.
 SLOTS, FULL_SLOT = 256, 65535
 #: Hubs per set in each step before the exhaustive one.
-HUBS = (1, 4)
+HUBS = (1, 4, 8, 8)
+#: A shingle that this many candidates share is frequent.
+FREQUENT = 16
 #: Shingles per block of sets whose links are counted together; a set weighs SET_WEIGHT besides its shingles.
 BLOCK_SHINGLES, SET_WEIGHT = 1_000_000, 500
 #: Distinct shingles that are compared at once.
@@ -209,13 +211,13 @@ def _verified(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
 
 
 def _candidates(records: DataFrame, min_percent: int) -> DataFrame:
-    """Rows ``(token, set_key, size, short)`` of the sets that share a prefix shingle, or their whole group, with others.
+    """Rows ``(token, set_key, size, at, short)`` of the sets that share a prefix shingle, or their group, with others.
 
-    ``short`` marks shingles in the part of the prefix that counts where the set is the smaller one of a pair.
+    ``at`` is the place in the prefix; ``short`` marks shingles in the part of the prefix that counts where the set is the smaller one of a pair.
     """
     filled = records.where("size > 0")
-    tokens = filled.select("group_key", F.posexplode("prefix").alias("at", "token"), F.expr(
-        f"at <= size - ceil({2 * min_percent} * size / {100 + min_percent})").alias("short"))
+    tokens = filled.select("group_key", "size", F.posexplode("prefix").alias("at", "token")).withColumn(
+        "short", F.expr(f"at <= size - ceil({2 * min_percent} * size / {100 + min_percent})")).drop("size")
     shared = tokens.groupBy("token").agg(F.min("group_key").alias("low"), F.max("group_key").alias("high"),
                                          F.bool_or("short").alias("any_short")) \
         .where("low != high and any_short").select("token")
@@ -223,34 +225,45 @@ def _candidates(records: DataFrame, min_percent: int) -> DataFrame:
     tokens = tokens.join(shared, "token", "left_semi").distinct()
     sets = written(filled.select("group_key", "set_key", "size").distinct(), "sets")
     within = sets.groupBy("group_key").count().where("count > 1") \
-        .select("group_key", F.xxhash64("group_key", F.lit("group")).alias("token"), F.lit(True).alias("short"))
-    return written(tokens.select("group_key", "token", "short").union(within).join(sets, "group_key")
-                   .select("token", "set_key", "size", "short"), "candidates")
+        .select("group_key", F.xxhash64("group_key", F.lit("group")).alias("token"), F.lit(-1).alias("at"), F.lit(True).alias("short"))
+    return written(tokens.select("group_key", "token", "at", "short").union(within).join(sets, "group_key")
+                   .select("token", "set_key", "size", "at", "short"), "candidates")
 
 
-def _pairs(rows: DataFrame, hubs: int | None, min_percent: int) -> DataFrame:
-    """Pairs to verify among ``rows`` (token, set_key, size, component), and the components they would join.
+def _pairs(rows: DataFrame, hubs: int | None, step: int, min_percent: int) -> DataFrame:
+    """Pairs to verify among ``rows`` (token, set_key, size, at, short, component), and the components they would join.
 
-    Sets outside of a token's largest component meet that component's hub, at most ``hubs`` hubs each, or, without
-    a number, every set of another component that has the token.
+    Sets outside of a token's largest component meet a hub of that component, at most ``hubs`` hubs each and others in
+    each ``step``, or, without a number, every set of another component that has the token.
     """
+    drawn = F.xxhash64("set_key", F.lit(step)).alias("drawn")
     parts = rows.groupBy("token", "component").agg(
-        F.count("*").alias("n"), F.min(F.struct("size", "set_key")).alias("hub"))
-    largest = parts.groupBy("token").agg(F.max(F.struct("n", "component", "hub")).alias("main"),
-                                         F.count("*").alias("parts")).where("parts > 1").select("token", "main")
-    outside = rows.join(largest, "token").where(F.col("component") != F.col("main.component")) \
-        .select("token", F.col("set_key").alias("one"), F.col("size").alias("one_size"),
-                F.col("component").alias("one_component"), F.col("short").alias("one_short"), "main")
-    sizes_fit = F.expr(f"100 * least(one_size, size) >= {min_percent} * greatest(one_size, size)")
+        F.count("*").alias("n"), F.min(F.struct(drawn, "size", "set_key")).alias("hub"))
+    largest = parts.groupBy("token").agg(F.max(F.struct("n", "component", "hub")).alias("main"), F.sum("n").alias("total"),
+                                         F.count("*").alias("parts")).where("parts > 1").select("token", "main", "total")
+    rows = rows.join(largest, "token")
+    outside = F.col("component") != F.col("main.component")
     columns = ["one", "other", "one_component", "other_component"]
+    fits = F.expr(f"100 * least(one_size, size) >= {min_percent} * greatest(one_size, size)")
     if hubs is None:
-        other = rows.select("token", F.col("set_key").alias("other"), "size", "short",
-                            F.col("component").alias("other_component"))
+        # Near copies share many shingles. A pair counts only at the first of the frequent ones that both have.
+        often = rows.where(F.col("total") >= FREQUENT).groupBy("set_key").agg(
+            F.array_sort(F.collect_set(F.struct("at", "token"))).alias("often")).select("set_key", "often.token")
+        rows = rows.join(often.withColumnRenamed("token", "often"), "set_key", "left")
+        one = rows.where(outside).select("token", F.col("set_key").alias("one"), F.col("size").alias("one_size"), F.col(
+            "component").alias("one_component"), F.col("short").alias("one_short"), F.col("often").alias("one_often"), (F.col("size") - F.col("at")).alias("one_left"))
+        other = rows.select("token", F.col("set_key").alias("other"), "size", "short", "often", "total",
+                            F.col("component").alias("other_component"), (F.col("size") - F.col("at")).alias("left"))
         may_link = F.expr("one_component != other_component and (one_short and one_size <= size or short and size <= one_size)")
-        return outside.join(other, "token").where(sizes_fit & may_link).select(*columns).distinct()
-    met = outside.select("one", F.col("main.hub.set_key").alias("other"), "one_component",
-                         F.col("main.component").alias("other_component"), "one_size", F.col("main.hub.size")) \
-        .where(sizes_fit).groupBy(*columns).count()
+        first = F.expr(f"total < {FREQUENT} or token = get(array_intersect(one_often, often), 0)")
+        # Nothing before the first common shingle is shared, which bounds what can be.
+        enough = F.expr(f"100 * least(one_left, left) >= {min_percent} * (one_size + size - least(one_left, left))")
+        # The filters become part of the join, so other pairs are never rows.
+        return one.join(other, "token").where(fits & may_link & enough & first).select(*columns).distinct()
+    met = rows.where(outside).select(
+        F.col("set_key").alias("one"), F.col("main.hub.set_key").alias("other"), F.col("component").alias("one_component"),
+        F.col("main.component").alias("other_component"), F.col("size").alias("one_size"), F.col("main.hub.size")) \
+        .where(fits).groupBy(*columns).count()
     order = Window.partitionBy("one").orderBy(F.desc("count"), "other")
     return met.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= hubs).select(*columns)
 
@@ -352,8 +365,8 @@ def link_sets(docs: DataFrame, records: DataFrame, doc_id: str, text: str,
     sets = sets.join(twice, "set_key", "left_anti").union(
         sets.join(twice, "set_key", "left_semi").dropDuplicates(["set_key"]))
     labels = live.withColumn("component", F.col("set_key"))
-    for hubs in (*HUBS, None):
-        pairs = written(_pairs(candidates.join(labels, "set_key"), hubs, min_percent), "pairs")
+    for step, hubs in enumerate((*HUBS, None)):
+        pairs = written(_pairs(candidates.join(labels, "set_key"), hubs, step, min_percent), "pairs")
         if pairs.isEmpty():
             continue
         links = _verified(pairs, sets, min_percent)
