@@ -131,6 +131,10 @@ def unit_state(spark: SparkSession, folder: str) -> DataFrame:
     return units.unit_state(unit_staged(spark, folder))
 
 
+def customer_profile_current(spark: SparkSession, folder: str) -> DataFrame:
+    return units.customer_profiles(unit_staged(spark, folder))
+
+
 def gateway_reconciliation(spark: SparkSession, folder: str, run_date=RUN_DATE) -> DataFrame:
     ust = unit_staged(spark, folder)
     completed = events.unique_events(ust, "recharge.order.events").filter(

@@ -243,16 +243,20 @@ def _movement_case(mapping: dict[str, tuple[str, str]], part: int) -> Column:
     return expr
 
 
+def money_events(staged: DataFrame) -> DataFrame:
+    """The first copy of every loan event that moves money."""
+    # Copies of one event share type and amount, so filtering before the dedup shuffles fewer rows.
+    moving = staged.filter(F.col("event_type").isin(list(LOAN_MOVEMENTS)) & F.col("amount_paise").isNotNull())
+    return unique_events(moving, LOAN_TOPIC)
+
+
 def money_movements(staged: DataFrame) -> DataFrame:
     """Money movements from loan history by India business date.
 
     Disbursals go out, EMI repayments and foreclosures come in; other event
     types move no money. Rows without an amount are dropped.
     """
-    # Copies of one event share type and amount, so filtering before the dedup shuffles fewer rows.
-    moving = staged.filter(F.col("event_type").isin(list(LOAN_MOVEMENTS)) & F.col("amount_paise").isNotNull())
-    events = unique_events(moving, LOAN_TOPIC)
-    return events.select(
+    return money_events(staged).select(
         F.col("event_id").alias("item_id"),
         "event_id",
         F.lit("lending").alias("business_unit"),
