@@ -32,26 +32,41 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 SECRET = r"(?<![A-Za-z0-9])[0-9a-f]{32,}+(?![A-Za-z0-9])"
+#: Matches whose places are summed up together.
+BLOCK = 128
 #: Stands for a single separator between two digits while card numbers are searched.
 JOINT = "￿"
 CANDIDATE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
+TWO_WORDS = r"(?<![^\x20\x09-\x0D])(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++){2}$"
 
 
 def find_all(text: Column, pattern: str) -> Column:
-    """Start, end and value of all matches: what lies between them gives their positions."""
-    def placed(values: Column) -> Column:
-        gaps = F.transform(F.split(text, pattern, -1), lambda gap: F.length(gap))
-        start = F.struct(F.lit(0).alias("at"), F.array().cast(
-            "array<struct<start:int,end:int,value:string>>").alias("found"))
-        step = lambda state, part: let(state["at"] + part["gap"], lambda at: F.struct(
-            (at + F.length(part["value"])).alias("at"), F.concat(state["found"], F.array(F.struct(
-                at.alias("start"), (at + F.length(part["value"])).alias("end"),
-                part["value"].alias("value")))).alias("found")))
-        parts = F.zip_with(values, F.slice(gaps, 1, F.size(values)),
-                           lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
-        return F.aggregate(parts, start, step, lambda state: state["found"])
-
-    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
+    """Start, end and value of all matches: what lies between them gives their positions.
+
+    Positions are summed up within blocks of matches and then over the blocks, since a running sum over all matches
+    would copy its growing list at each of them.
+    """
+    def sums(lengths: Column) -> Column:
+        """The running sum before each item, and the total at the end."""
+        return F.aggregate(lengths, F.array(F.lit(0)), lambda found, length: F.concat(
+            found, F.array(F.element_at(found, -1) + length)))
+
+    def placed(values: Column, gaps: Column) -> Column:
+        parts = F.zip_with(values, F.slice(gaps, 1, F.size(values)), lambda value, gap: F.struct(
+            value.alias("value"), F.length(gap).alias("gap"), (F.length(gap) + F.length(value)).alias("length")))
+        firsts = F.filter(F.sequence(F.lit(0), F.size(values), F.lit(BLOCK)), lambda at: at < F.size(values))
+        blocks = lambda parts: F.transform(firsts, lambda at: let(F.slice(parts, at + 1, F.lit(BLOCK)), lambda block: F.struct(
+            block.alias("parts"), sums(F.transform(block, lambda part: part["length"])).alias("sums"))))
+        spans = lambda blocks, before: F.flatten(F.transform(blocks, lambda block, number: F.transform(
+            block["parts"], lambda part, at: let(
+                F.get(before, number) + F.get(block["sums"], at) + part["gap"], lambda start: F.struct(
+                    start.alias("start"), (start + F.length(part["value"])).alias("end"), part["value"].alias("value"))))))
+        return let(parts, lambda parts: let(blocks(parts), lambda blocks: let(
+            sums(F.transform(blocks, lambda block: F.element_at(block["sums"], -1))),
+            lambda before: spans(blocks, before))))
+
+    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+               lambda values: placed(values, F.split(text, pattern, -1)))
 
 
 def _digits(value: Column) -> Column:
@@ -96,10 +111,11 @@ def candidates(text: Column, entities: Column) -> Column:
     """Words with a digit: the pattern before them, their place and value, and whether a known entity is in them."""
     edge = r"^[^A-Za-z0-9]+|[^A-Za-z0-9]+$"
 
-    def described(word: Column) -> Column:
-        # 80 characters hold the two words before any candidate whose context can repeat.
-        before = F.substring(text, F.greatest(word["start"] - 79, F.lit(1)), F.least(word["start"], F.lit(80)))
-        context = F.regexp_extract(before, r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]+[^\x20\x09-\x0D]+[\x20\x09-\x0D]+$", 0)
+    def described(words: Column, gaps: Column, word: Column, at: Column) -> Column:
+        # The two candidates before a word, and what lies between, hold the two words before it.
+        earlier = lambda back: F.coalesce(F.get(words, at - back)["value"], F.lit(""))
+        before = F.concat(earlier(2), F.coalesce(F.get(gaps, at - 1), F.lit("")), earlier(1), F.get(gaps, at))
+        context = F.regexp_extract(before, TWO_WORDS, 0)
         lead = F.length(word["value"]) - F.length(F.regexp_replace(word["value"], "^[^A-Za-z0-9]+", ""))
         value = F.regexp_replace(word["value"], edge, "")
         return F.struct(
@@ -108,8 +124,9 @@ def candidates(text: Column, entities: Column) -> Column:
             F.lower(value).alias("value"), F.exists(entities, lambda known: (known["start"] < word["end"]) & (
                 known["end"] > word["start"])).alias("known"))
 
-    found = F.filter(F.transform(find_all(text, CANDIDATE), described), lambda word: word["pattern"] != "")
-    return F.when(text.rlike("[0-9]"), found)
+    found = let(find_all(text, CANDIDATE), lambda words: let(F.split(text, CANDIDATE, -1), lambda gaps: F.transform(
+        words, lambda word, at: described(words, gaps, word, at))))
+    return F.when(text.rlike("[0-9]"), F.filter(found, lambda word: word["pattern"] != ""))
 
 
 def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
