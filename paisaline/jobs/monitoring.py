@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paisaline.functions import business_date
-from paisaline.jobs.common import NOW, RUN_DATE, loans, raw, staged
+from paisaline.jobs.common import BATCH_CUT, NOW, RUN_DATE, loans, raw, staged
 from paisaline.jobs.partners import PartnerBook, items
 from paisaline.operators import checks
-from paisaline.plans import events, lending, monitoring, periods, reconcile, units
+from paisaline.plans import events, lending, monitoring, periods, profiles, reconcile, summaries, units
 from paisaline.plans.external import gateway_settlements, settlements_as_partner_records
 from paisaline.plans.runs import LOAN_STATUSES
+from paisaline.session import new_work_dir
 
 RAW_TABLES = ["lending_events", "unit_events", "partner_lines", "partner_controls", "settlement_pages"]
 
@@ -170,9 +171,30 @@ def period_adjustments(spark: SparkSession, folder: str, period_date=dt.date(202
                                     "delta_loans", "delta_pos_paise", "delta_overdue_paise")
 
 
-def changed_profiles(spark: SparkSession, folder: str, exported_before=dt.datetime(2026, 6, 30)) -> DataFrame:
+def changed_profiles(spark: SparkSession, folder: str, exported_before=dt.datetime(2026, 6, 30),
+                     root: str | None = None) -> DataFrame:
+    """Exports customer summaries as of an earlier load time and then of all loads; returns the second export."""
+    root = root or new_work_dir(spark, "summary-exports")
     bronze = raw(spark, folder, "lending_events")
-    last = lending.customer_summary(events.loans_current(bronze.filter(F.col("_loaded_at") < F.lit(exported_before))))
-    cur = lending.customer_summary(events.loans_current(bronze))
-    data_as_of = bronze.agg(F.max("_loaded_at")).first()[0]
-    return periods.changed_profiles(cur, last, data_as_of)
+    for loads in (bronze.filter(F.col("_loaded_at") < F.lit(exported_before)), bronze):
+        data_as_of = loads.agg(F.max("_loaded_at")).first()[0]
+        export = profiles.export_changed(spark, lending.customer_summary(events.loans_current(loads)), root, data_as_of,
+                                         fields=periods.SUMMARY_FIELDS)
+    return export
+
+
+def app_customer_profile(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Brings the app's profiles under ``root`` (a new folder by default) up to date and exports changes."""
+    data_as_of = all_events(spark, folder).agg(F.max("_loaded_at")).first()[0]
+    current, _ = profiles.refresh_profiles(spark, loans(spark, folder), unit_staged(spark, folder),
+                                           root or new_work_dir(spark, "app-profiles"), data_as_of)
+    return current
+
+
+def event_monitoring_by_period(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Events and lateness per topic and India week, from hourly summaries that two runs bring up to date."""
+    root = root or new_work_dir(spark, "event-summaries")
+    for run_end in (BATCH_CUT, NOW):
+        summaries.refresh_summaries(spark, all_events(spark, folder), root, run_end)
+    week = F.to_date(F.date_trunc("week", business_date("arrival_hour")))
+    return summaries.event_periods(summaries.stored_hours(spark, root), week, "week")
