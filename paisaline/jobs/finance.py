@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paisaline.jobs.common import NOW, loans, raw, staged
+from paisaline.jobs.common import NOW, RUN_DATE, loans, raw, staged
 from paisaline.jobs.monitoring import unit_staged
 from paisaline.jobs.partners import PartnerBook
 from paisaline.plans import events, external, finance, units
@@ -33,3 +33,8 @@ def fee_line_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     rules = external.fee_rules(external.read_sheet_snapshots(raw(spark, folder, "fee_sheets")))
     return finance.fee_line_reconciliation(PartnerBook(spark, folder).current, loans(spark, folder), rules).select(
         "vendor", "loan_id", "product_code", "fee_lines", "charged_fee_paise", "expected_fee_paise", "result")
+
+
+def loan_book_rollforward(spark: SparkSession, folder: str, last_month=RUN_DATE.replace(day=1)) -> DataFrame:
+    """The loan book's monthly statement up to the month of the extract."""
+    return finance.loan_book_rollforward(loans(spark, folder), last_month)

@@ -70,9 +70,12 @@ def check_source_freshness(spark: SparkSession, folder: str, now=NOW) -> DataFra
 def completeness_gate(spark: SparkSession, folder: str, run_date=RUN_DATE, now=NOW) -> DataFrame:
     recs = all_events(spark, folder)
     book = PartnerBook(spark, folder, run_date)
-    vendors = book.records.select("vendor").distinct()
+    # A lender with loans owes a daily file, even if it has never sent one.
+    lenders = loans(spark, folder).filter("status = 'ACTIVE' and lender_id is not null").select(F.col("lender_id").alias("vendor"))
+    vendors = book.records.select("vendor").unionByName(lenders).distinct()
     return monitoring.completeness_gate(recs, monitoring.offset_gaps(recs), file_ledger(spark, folder, now),
-                                        book.approval, vendors, run_date)
+                                        book.approval, vendors, run_date, expected_topics=[
+                                            events.LOAN_TOPIC, events.APPLICATION_TOPIC, *units.UNIT_TOPICS])
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ import datetime as dt
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paisaline.functions import business_date
@@ -20,6 +20,9 @@ CLOSING_WORKING_DAY = 2
 POSTING_KEYS = ["posted_month", "business_month", "business_unit", "vendor", "movement_type", "direction"]
 DAY_KEYS = ["posted_month", "business_date", "business_unit", "movement_type", "direction"]
 MEASURES = ["movements", "amount_paise"]
+BOOK_KEYS = ["lender_id", "product_code"]
+#: Why principal leaves the loan book.
+BOOK_EXITS = ["repaid_paise", "closed_early_paise", "cancelled_paise", "written_off_paise"]
 
 
 def working_day(month: Column, number: int) -> Column:
@@ -128,3 +131,37 @@ def fee_line_reconciliation(records: DataFrame, loans: DataFrame, rules: DataFra
     return both.withColumn("result", F.when(expected.isNull(), "NO_RULE")
                            .when(expected == F.col("charged_fee_paise"), "MATCHED")
                            .when(F.col("fee_lines") == 0, "MISSING_AT_PARTNER").otherwise("AMOUNT_DIFFERS"))
+
+
+def loan_book_rollforward(loans: DataFrame, last_month: dt.date) -> DataFrame:
+    """Monthly principal per lender and product: what was in the book, joined and left it, and what remained.
+
+    An installment's principal joins on the disbursal and leaves when it is paid or its loan ends, whichever comes
+    first, but never before it joined. Each group has all months from its first disbursal to ``last_month``.
+    """
+    ended = F.least("closed_date", "written_off_date")
+    paid = business_date("fully_paid_at")
+    # least and greatest skip NULL: principal that was neither paid nor ended stays.
+    left = F.when(F.coalesce(paid, ended).isNotNull(), F.greatest(F.least(paid, ended), F.col("disbursal_date")))
+    reason = (F.when(paid <= F.coalesce(ended, paid), "repaid_paise").when(ended == F.col("written_off_date"), "written_off_paise")
+              .when(F.col("status") == "CANCELLED", "cancelled_paise").otherwise("closed_early_paise"))
+    parts = loans.filter(F.col("disbursal_date").isNotNull()).select(
+        *BOOK_KEYS, "status", "disbursal_date", "closed_date", "written_off_date", F.inline_outer("installments"))
+    moved = parts.select(*BOOK_KEYS, F.coalesce("principal_due_paise", F.lit(0)).alias("paise"), F.inline(F.array(
+        F.struct(F.trunc("disbursal_date", "month").alias("month"), F.lit("disbursed_paise").alias("kind")),
+        F.struct(F.trunc(left, "month").alias("month"), reason.alias("kind")))))
+    last = F.lit(last_month).cast("date")
+    kinds = ["disbursed_paise", *BOOK_EXITS]
+    totals = moved.filter(F.col("month") <= last).groupBy(*BOOK_KEYS, "month").agg(*[
+        F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("paise"))), F.lit(0)).alias(kind) for kind in kinds])
+    # From here on there is one row per group and month. Months without movements follow the one before them.
+    in_order = Window.partitionBy(*BOOK_KEYS).orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(in_order), -1), last)
+    months = totals.withColumn("until", until).select(
+        *BOOK_KEYS, F.col("month").alias("moved_in"), *kinds,
+        F.explode(F.sequence("month", "until", F.expr("interval 1 month"))).alias("month"))
+    months = months.withColumns({kind: F.when(F.col("month") == F.col("moved_in"), F.col(kind)).otherwise(0) for kind in kinds})
+    change = F.col("disbursed_paise") - sum(F.col(kind) for kind in BOOK_EXITS)
+    closing = F.sum(change).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return months.withColumn("closing_paise", closing).select(
+        "month", *BOOK_KEYS, (F.col("closing_paise") - change).alias("opening_paise"), *kinds, "closing_paise")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -120,13 +121,13 @@ def split_dead_letters(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def completeness_gate(records: DataFrame, gaps: DataFrame, ledger: DataFrame, approval: DataFrame,
                       expected_vendors: DataFrame, run_date, cutoff_hours: int = 25,
-                      tz: str = BUSINESS_TZ) -> DataFrame:
+                      tz: str = BUSINESS_TZ, expected_topics: Sequence[str] = ()) -> DataFrame:
     """Daily completeness gates for ``run_date``.
 
     Internal gate, per topic: arrivals must reach the cutoff (D+1 01:00 India
     time), no offset gap may sit among the day's records, and no landed file of
     the topic may be waiting to load. Partner gate, per vendor: an approved
-    file for the day. Each source is 'final' or 'provisional' with its reason;
+    file for the day. Expected topics and vendors that never delivered are named too. Each source is 'final' or 'provisional' with its reason;
     the gate row of each kind lists the missing sources (a set bounded by the
     number of sources).
     """
@@ -145,8 +146,10 @@ def completeness_gate(records: DataFrame, gaps: DataFrame, ledger: DataFrame, ap
     waiting = ledger.filter(F.col("status").isin("LATE", "PENDING")).select(
         F.regexp_extract("path", r"/([a-z_]+\.[a-z_.]+\.events)/", 1).alias("topic")).filter(
         F.col("topic") != "").groupBy("topic").agg(F.count(F.lit(1)).alias("files_waiting"))
-    internal = arrival.join(day_gaps, "topic", "left").join(waiting, "topic", "left")
-    reason = (F.when(F.col("newest") < cutoff, F.lit("arrivals before cutoff"))
+    expected = records.sparkSession.createDataFrame([(topic,) for topic in expected_topics], "topic string")
+    internal = arrival.join(expected, "topic", "full_outer").join(day_gaps, "topic", "left").join(waiting, "topic", "left")
+    reason = (F.when(F.col("newest").isNull(), F.lit("no arrivals"))
+              .when(F.col("newest") < cutoff, F.lit("arrivals before cutoff"))
               .when(F.col("missing_offsets") > 0, F.lit("offset gaps"))
               .when(F.col("files_waiting") > 0, F.lit("files not loaded")))
     internal = internal.select(F.lit("internal").alias("gate"), F.col("topic").alias("source"),
