@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paisaline.jobs.common import NOW, RUN_DATE, loans, raw, staged
 from paisaline.jobs.monitoring import unit_staged
 from paisaline.jobs.partners import PartnerBook
-from paisaline.plans import events, external, finance, units
+from paisaline.plans import events, external, finance, insurance, units
 from paisaline.session import new_work_dir
 
 MOVEMENT_COLUMNS = ["business_unit", "vendor", "business_date", "movement_type", "direction", "amount_paise", "loaded_at"]
@@ -38,3 +38,8 @@ def fee_line_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def loan_book_rollforward(spark: SparkSession, folder: str, last_month=RUN_DATE.replace(day=1)) -> DataFrame:
     """The loan book's monthly statement up to the month of the extract."""
     return finance.loan_book_rollforward(loans(spark, folder), last_month)
+
+
+def insurance_book_monthly(spark: SparkSession, folder: str, last_month=RUN_DATE.replace(day=1)) -> DataFrame:
+    """Policies, premiums and claims per insurer and month up to the month of the extract."""
+    return insurance.insurance_book(unit_staged(spark, folder), last_month)

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from paisaline.functions import business_date
 from paisaline.operators.joins import bounded_broadcast
@@ -133,6 +134,21 @@ def fee_line_reconciliation(records: DataFrame, loans: DataFrame, rules: DataFra
                            .when(F.col("fee_lines") == 0, "MISSING_AT_PARTNER").otherwise("AMOUNT_DIFFERS"))
 
 
+def months_so_far(keys: Sequence[str]) -> WindowSpec:
+    """A group's months up to the row's own."""
+    return Window.partitionBy(*keys).orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def fill_months(totals: DataFrame, keys: Sequence[str], measures: Sequence[str], last: Column) -> DataFrame:
+    """Monthly ``totals`` with all months of each group from its first to ``last``; added ones have zeros."""
+    following = F.lead("month").over(Window.partitionBy(*keys).orderBy("month"))
+    spans = totals.withColumn("until", F.coalesce(F.add_months(following, -1), last)).select(
+        *keys, F.col("month").alias("moved_in"), *measures,
+        F.explode(F.sequence("month", "until", F.expr("interval 1 month"))).alias("month"))
+    own = F.col("month") == F.col("moved_in")
+    return spans.select(*keys, "month", *[F.when(own, F.col(name)).otherwise(0).alias(name) for name in measures])
+
+
 def loan_book_rollforward(loans: DataFrame, last_month: dt.date) -> DataFrame:
     """Monthly principal per lender and product: what was in the book, joined and left it, and what remained.
 
@@ -154,14 +170,7 @@ def loan_book_rollforward(loans: DataFrame, last_month: dt.date) -> DataFrame:
     kinds = ["disbursed_paise", *BOOK_EXITS]
     totals = moved.filter(F.col("month") <= last).groupBy(*BOOK_KEYS, "month").agg(*[
         F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("paise"))), F.lit(0)).alias(kind) for kind in kinds])
-    # From here on there is one row per group and month. Months without movements follow the one before them.
-    in_order = Window.partitionBy(*BOOK_KEYS).orderBy("month")
-    until = F.coalesce(F.add_months(F.lead("month").over(in_order), -1), last)
-    months = totals.withColumn("until", until).select(
-        *BOOK_KEYS, F.col("month").alias("moved_in"), *kinds,
-        F.explode(F.sequence("month", "until", F.expr("interval 1 month"))).alias("month"))
-    months = months.withColumns({kind: F.when(F.col("month") == F.col("moved_in"), F.col(kind)).otherwise(0) for kind in kinds})
+    months = fill_months(totals, BOOK_KEYS, kinds, last)
     change = F.col("disbursed_paise") - sum(F.col(kind) for kind in BOOK_EXITS)
-    closing = F.sum(change).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return months.withColumn("closing_paise", closing).select(
+    return months.withColumn("closing_paise", F.sum(change).over(months_so_far(BOOK_KEYS))).select(
         "month", *BOOK_KEYS, (F.col("closing_paise") - change).alias("opening_paise"), *kinds, "closing_paise")
