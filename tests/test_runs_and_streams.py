@@ -4,8 +4,10 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from paisaline.jobs import streaming
 from paisaline.plans import events, runs
 from paisaline.sources.tables import read_table
 from paisaline.streaming import history
@@ -93,3 +95,17 @@ def test_streams_equal_batch_across_batches_and_restart(spark, sf001):
         F.col("aggregate_id").alias("loan_id"), "sequence", "event_id", "loaded_at")
     assert rows(history.read_latest_state(spark, f"{work}/s_table"), ["loan_id", "sequence", "event_id", "loaded_at"]) \
         == rows(batch_latest, ["loan_id", "sequence", "event_id", "loaded_at"])
+
+
+@pytest.mark.parametrize("query", [streaming.stream_event_history])
+def test_streams_read_a_table_of_one_file_or_of_part_files(spark, tmp_path, query):
+    # Made-up repayments of three loans.
+    table = envelopes_df(spark, [
+        envelope(f"e{i}", f"L{i}", 1, loan_state(f"L{i}", []), NOW, offset=i, data={"amount_paise": 100 + i}) for i in range(3)])
+    table.repartition(3).write.parquet(f"{tmp_path}/parts/lending_events.parquet")
+    table.coalesce(1).write.parquet(f"{tmp_path}/written")
+    (tmp_path / "single").mkdir()
+    os.link(next((tmp_path / "written").glob("part-*")), tmp_path / "single/lending_events.parquet")
+    found = [sorted(map(tuple, query(spark, f"{tmp_path}/{layout}").collect())) for layout in ("parts", "single")]
+    assert len(found[0]) == 3
+    assert found[0] == found[1]
