@@ -97,7 +97,8 @@ def test_streams_equal_batch_across_batches_and_restart(spark, sf001):
         == rows(batch_latest, ["loan_id", "sequence", "event_id", "loaded_at"])
 
 
-@pytest.mark.parametrize("query", [streaming.stream_event_history, streaming.stream_latest_state])
+@pytest.mark.parametrize("query", [streaming.stream_event_history, streaming.stream_latest_state,
+                                   streaming.stream_money_movements])
 def test_streams_read_a_table_of_one_file_or_of_part_files(spark, tmp_path, query):
     # Made-up repayments of three loans.
     table = envelopes_df(spark, [
