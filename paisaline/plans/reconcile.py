@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from paisaline.functions import md5_key
 from paisaline.operators.joins import bounded_broadcast
+from paisaline.session import storage_root
 
 MATCHED = ["MATCHED_EXACT", "MATCHED_SECONDARY"]
 RESULTS = ["MATCHED_EXACT", "MATCHED_SECONDARY", "AMOUNT_DIFFERS", "STATUS_DISAGREES", "TIMING",
@@ -157,11 +158,13 @@ def reconcile_items(internal: DataFrame, partner: DataFrame, run_date, restated:
     items dated in the last ``output_days`` days or on a restated date.
     """
     d = _d(run_date)
-    exact = match_exact(internal, partner)
+    # Pairs are read many times below; stored once, they keep the plan small and are not matched again.
+    storage_root(internal.sparkSession)
+    exact = match_exact(internal, partner).checkpoint()
     secondary = match_secondary(internal, partner, exact, band)
     pairs = exact.select("internal_id", "partner_id", "result").unionByName(
         secondary.select("internal_id", "partner_id", F.lit("MATCHED_SECONDARY").alias("result")))
-    pairs = pairs.withColumn("match_pair_id", md5_key("internal_id", "partner_id"))
+    pairs = pairs.withColumn("match_pair_id", md5_key("internal_id", "partner_id")).checkpoint()
 
     def side_items(side: DataFrame, own: str, unpaired: Column) -> DataFrame:
         p = pairs.select(F.col(own).alias("item_id"), F.col("result").alias("__r"), "match_pair_id")
@@ -250,10 +253,13 @@ def source_totals(movements: DataFrame, records: DataFrame, run_date, restated:
 
 def check_reconciliation_balances(items: DataFrame, sources: DataFrame) -> DataFrame:
     """Where item totals differ from independent source totals, or matched + breaks differ from the total."""
-    it = items.groupBy("vendor", "business_date", "side").agg(
-        F.count(F.lit(1)).alias("item_items"),
-        F.coalesce(F.sum(F.coalesce("amount_paise", F.lit(0))), F.lit(0)).cast("bigint").alias("item_paise"))
     keys = ["vendor", "business_date", "side"]
+    # Both totals come from one pass: each further use of the items would plan and run the whole matching again.
+    unbalanced = ((F.col("matched_items") + F.col("break_items") != F.col("total_items"))
+                  | (F.col("matched_paise") + F.col("break_paise") != F.col("total_paise")))
+    it = reconciliation_daily(items).groupBy(*keys).agg(
+        F.sum("total_items").alias("item_items"), F.sum("total_paise").cast("bigint").alias("item_paise"),
+        F.max(unbalanced).alias("unbalanced"))
     j = sources.alias("s").join(it.alias("i"), [F.col(f"s.{k}").eqNullSafe(F.col(f"i.{k}")) for k in keys],
                                 "full_outer")
     zero = F.lit(0).cast("bigint")
@@ -261,11 +267,6 @@ def check_reconciliation_balances(items: DataFrame, sources: DataFrame) -> DataF
                    F.coalesce("s.source_items", zero).alias("source_items"),
                    F.coalesce("s.source_paise", zero).alias("source_paise"),
                    F.coalesce("i.item_items", zero).alias("item_items"),
-                   F.coalesce("i.item_paise", zero).alias("item_paise"))
-    mismatched = out.filter((F.col("source_items") != F.col("item_items"))
-                            | (F.col("source_paise") != F.col("item_paise")))
-    daily = reconciliation_daily(items)
-    unbalanced = daily.filter((F.col("matched_items") + F.col("break_items") != F.col("total_items"))
-                              | (F.col("matched_paise") + F.col("break_paise") != F.col("total_paise")))
-    unbalanced = unbalanced.select(*keys).join(out, keys, "inner")
-    return mismatched.unionByName(unbalanced).distinct()
+                   F.coalesce("i.item_paise", zero).alias("item_paise"), "i.unbalanced")
+    return out.filter((F.col("source_items") != F.col("item_items")) | (F.col("source_paise") != F.col("item_paise"))
+                      | F.col("unbalanced")).drop("unbalanced")

@@ -86,3 +86,19 @@ def test_mutual_best_matches_pair_enumeration(spark):
     exact = spark.createDataFrame([], "internal_id string, partner_id string")
     got = sorted((r.internal_id, r.partner_id) for r in reconcile.match_secondary(i_df, p_df, exact).collect())
     assert got == brute_force_mutual_best(internal, partner)
+
+
+def test_matching_is_not_repeated_for_the_balance_check(spark, tmp_path):
+    # Made-up sides, stored so that each use of them shows as a scan.
+    window = reconcile.read_window_dates(spark, D)
+    for name, side in {"internal": reconcile.internal_side(spark.createDataFrame([mv("i", "c", "r"), mv("j", "d", None)], MV)),
+                       "partner": reconcile.partner_side(spark.createDataFrame([pr("p", "c", "r"), pr("q", "d", None)], PR))}.items():
+        reconcile.rank_match_candidates(side, window).write.parquet(f"{tmp_path}/{name}")
+    sides = [spark.read.parquet(f"{tmp_path}/{name}") for name in ("internal", "partner")]
+    items = reconcile.reconcile_items(*sides, D)
+    assert sorted(row.result for row in items.collect()) == ["MATCHED_EXACT"] * 2 + ["MATCHED_SECONDARY"] * 2
+    sources = spark.createDataFrame([("V", D4, "internal", 2, 1000), ("V", D4, "partner", 2, 999)],
+                                    "vendor string, business_date date, side string, source_items bigint, source_paise bigint")
+    check = reconcile.check_reconciliation_balances(items, sources)
+    assert [tuple(row) for row in check.collect()] == [("V", D4, "partner", 2, 999, 2, 1000)]
+    assert check._jdf.queryExecution().optimizedPlan().collectLeaves().mkString("\n").count("parquet") == 2
