@@ -51,6 +51,8 @@ SHINGLE_BYTES = 6
 SLOTS, FULL_SLOT = 256, 65535
 #: Hubs per set in each step before the exhaustive one.
 HUBS = (1, 4, 8, 8)
+#: When fewer than one in so many pairs with hubs link, more hubs would find little, and the exhaustive step is next.
+PAIRS_PER_LINK = 10
 #: A shingle that this many candidates share is frequent.
 FREQUENT = 16
 #: Shingles per block of sets whose links are counted together; a set weighs SET_WEIGHT besides its shingles.
@@ -365,12 +367,18 @@ def link_sets(docs: DataFrame, records: DataFrame, doc_id: str, text: str,
     sets = sets.join(twice, "set_key", "left_anti").union(
         sets.join(twice, "set_key", "left_semi").dropDuplicates(["set_key"]))
     labels = live.withColumn("component", F.col("set_key"))
+    useful = True
     for step, hubs in enumerate((*HUBS, None)):
+        if hubs is not None and not useful:
+            continue
         pairs = written(_pairs(candidates.join(labels, "set_key"), hubs, step, min_percent), "pairs")
-        if pairs.isEmpty():
+        tried = pairs.count()
+        if not tried:
+            useful = False
             continue
         links = _verified(pairs, sets, min_percent)
         joined = components(links.select(F.col("one_component").alias("a"), F.col("other_component").alias("b")))
+        useful = joined.count() * PAIRS_PER_LINK >= tried
         labels = written(labels.join(joined, F.col("component") == F.col("a"), "left")
                          .select("set_key", F.coalesce("b", "component").alias("component")), "labels")
     return labels, sets
