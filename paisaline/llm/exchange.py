@@ -23,6 +23,9 @@ ROW_CHARS = 10
 #: Ranges of ids per chunk whose sizes are taken before neighbours are put together.
 FINE = 8
 
+#: More groups of hashes than this that differ in their low bits only are left to a plain sort.
+MAX_MIXED = 1000
+
 PACKED = "shard bigint, chunk bigint, hashes binary, notes binary"
 
 
@@ -33,24 +36,36 @@ class Chunks(NamedTuple):
 
 
 def planes(values: np.ndarray) -> bytes:
-    """The number of low bytes that ``values`` need, and these bytes, those of the same weight together."""
+    """How many ``values`` there are, how many low bytes they need, and these bytes compressed, those of the same weight
+    together."""
     parts = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize)
     size = values.itemsize
     while size > 1 and not parts[:, size - 1].any():
         size -= 1
-    return bytes([size]) + parts[:, :size].tobytes("F")
+    return len(parts).to_bytes(8, "little") + bytes([size]) + pa.compress(parts[:, :size].tobytes("F"), "zstd", asbytes=True)
 
 
 def from_planes(value: pa.Scalar, dtype) -> np.ndarray:
-    data = np.frombuffer(value.as_buffer(), dtype=np.uint8)
-    found = data[1:].reshape(data[0], -1)
-    values = np.zeros((found.shape[1], np.dtype(dtype).itemsize), dtype=np.uint8)
-    values[:, : data[0]] = found.T
+    data = value.as_buffer()
+    count, size = int.from_bytes(data[:8], "little"), data[8]
+    found = np.frombuffer(pa.decompress(data[9:], count * size, "zstd"), dtype=np.uint8).reshape(size, count)
+    values = np.zeros((count, np.dtype(dtype).itemsize), dtype=np.uint8)
+    values[:, :size] = found.T
     return values.view(dtype).ravel()
 
 
+def hashes_of(value: pa.Scalar, dtype) -> np.ndarray:
+    """Hashes of a packed row."""
+    return np.cumsum(from_planes(value, dtype), dtype=dtype)
+
+
 def pack(shard, chunk, hashes: np.ndarray, notes: np.ndarray | None = None) -> tuple:
-    return int(shard), int(chunk), planes(hashes), b"" if notes is None else planes(notes)
+    """A packed row. Hashes are kept as steps from one to the next, which are small where hashes are in order.
+
+    Notes of several columns are kept column by column.
+    """
+    steps = np.diff(hashes, prepend=hashes.dtype.type(0))
+    return int(shard), int(chunk), planes(steps), b"" if notes is None else planes(notes.T)
 
 
 def packed_table(rows: list[tuple]) -> pa.Table:
@@ -146,24 +161,59 @@ def answer(questions: DataFrame, reply: Callable[[np.ndarray, np.ndarray, pa.Tab
            dtype: str) -> DataFrame:
     """Packed answers: ``reply`` gets all hashes of a shard, the row that each comes from, and the rows."""
     def replied(rows: pa.Table) -> pa.Table:
-        parts = [from_planes(value, dtype) for value in rows["hashes"]]
+        parts = [hashes_of(value, dtype) for value in rows["hashes"]]
         source = np.repeat(np.arange(len(parts)), [len(part) for part in parts])
         return packed_table(list(reply(np.concatenate(parts), source, rows)))
     return questions.groupBy("shard").applyInArrow(replied, PACKED)
 
 
+def shard_order(shard: np.ndarray) -> np.ndarray:
+    """An order by shard that keeps equal shards in place; narrow numbers are sorted faster."""
+    return np.argsort(shard.astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")
+
+
 def by_shard(chunk: int, shard: np.ndarray, hashes: np.ndarray, notes: np.ndarray | None = None) -> list[tuple]:
-    """One packed row for each shard, in the order of ``np.argsort(shard, kind="stable")``."""
-    order = np.argsort(shard, kind="stable")
+    """One packed row for each shard, in the order of ``shard_order(shard)``."""
+    order = shard_order(shard)
     values, first = np.unique(shard[order], return_index=True)
     cut = lambda array: np.split(array[order], first[1:])
     extra = cut(notes) if notes is not None else [None] * len(values)
     return [pack(*row) for row in zip(values, [chunk] * len(values), cut(hashes), extra, strict=False)]
 
 
+def sort_order(hashes: np.ndarray) -> np.ndarray:
+    """``np.argsort(hashes, kind="stable")``, several times as fast for unsigned hashes.
+
+    The place of each hash takes its low bits, so plain numbers are sorted; hashes that differ in those bits only,
+    which are few, are put in order after that.
+    """
+    if len(hashes) < 2:
+        return np.arange(len(hashes))
+    bits = np.uint64((len(hashes) - 1).bit_length())
+    unused = np.uint64(64 - max(int(hashes.max()).bit_length(), 1))
+    keys = np.sort((hashes.astype(np.uint64) << unused >> bits << bits) | np.arange(len(hashes), dtype=np.uint64))
+    order = (keys & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    keys, found = keys >> bits, hashes[order]
+    mixed = np.unique(keys[1:][(keys[1:] == keys[:-1]) & (found[1:] != found[:-1])])
+    if len(mixed) > MAX_MIXED:
+        return np.argsort(hashes, kind="stable")
+    for low, high in zip(np.searchsorted(keys, mixed), np.searchsorted(keys, mixed, side="right"), strict=True):
+        order[low:high] = order[low:high][np.argsort(found[low:high], kind="stable")]
+    return order
+
+
 def by_value(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """An order that sorts ``hashes``, the start of each value's range in it, and each place's range."""
-    order = np.argsort(hashes, kind="stable")
+    order = sort_order(hashes)
+    found = hashes[order]
     new = np.ones(len(order), dtype=bool)
-    new[1:] = hashes[order][1:] != hashes[order][:-1]
+    new[1:] = found[1:] != found[:-1]
     return order, np.flatnonzero(new), np.cumsum(new) - 1
+
+
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes in order, the first place of each, and for each place which of them it has."""
+    order, first, group = by_value(hashes)
+    which = np.empty_like(group)
+    which[order] = group
+    return hashes[order[first]], order[first], which

@@ -1,8 +1,7 @@
 """Interpolated modified Kneser-Ney trigram model of a corpus, and the probability it gives to each text.
 
 The model is counted over all training rows and kept as sorted hash arrays, cut into shards by hash. No worker holds
-the whole model: each chunk of documents gets the entries of its own word triples, pairs and words, which its worker
-maps into memory from a temporary file while it scores. Of several chunks with the same triple or pair, one (the
+the whole model: each chunk of documents gets the entries of its own word triples, pairs and words. Of several chunks with the same triple or pair, one (the
 lowest) counts it towards what is kept for shorter runs, so no run is counted twice.
 
 ``p(w | uv) = (max(c(uvw) - D, 0) + g(uv) p(w | v)) / c(uv)``. ``p(w | v)`` comes in the same way from the number of
@@ -16,7 +15,6 @@ counts as a token; null and empty texts have the end only. Without training rows
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -33,14 +31,18 @@ from paisaline.llm.exchange import (
     by_shard,
     by_value,
     chunk_documents,
+    distinct,
     from_planes,
     pack,
     packed_table,
+    shard_order,
 )
 from paisaline.llm import words as text_words
+from paisaline.llm.tables import written
 from paisaline.llm.words import hash_words, mix, text_of_words
 
-START, END, TOTALS = np.uint64(1), np.uint64(2), np.uint64(3)
+#: Marks that differ in the high bits, which are never dropped.
+START, END, TOTALS = np.uint64(1 << 48), np.uint64(2 << 48), np.uint64(3 << 48)
 #: What is kept for each word and each pair. As context: what follows once, twice and more, and all occurrences.
 #: Answers about pairs have in place of COUNT whether the chunk counts the pair towards its words.
 COUNT, BEFORE, ONCE, TWICE, MORE, FOLLOWED = range(6)
@@ -48,8 +50,8 @@ COUNT, BEFORE, ONCE, TWICE, MORE, FOLLOWED = range(6)
 #: pairs has the triples seen once to four times.
 TOKENS, PAIRS, TIMES = 0, 1, slice(2, 6)
 FIELDS = 6
-#: Triples and pairs are told apart by their shard and this much of the rest of their hash.
-PAIR_BITS = np.uint64((1 << 48) - 1)
+#: Triples and pairs are told apart by their shard and their hash without so many low bits.
+DROPPED_BITS = np.uint64(16)
 SCORES = "id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
 
 
@@ -99,14 +101,14 @@ def _grams(docs: pa.Table) -> Grams:
     pair = _pair(before, tokens)
     context = np.concatenate([[START], pair[:-1]])
     context[np.append(True, of[1:] != of[:-1])] = START
-    triples, triple_at, triple = np.unique(_pair(context, tokens), return_index=True, return_inverse=True)
-    pairs, pair_at, place = np.unique(np.append(pair, [START, TOTALS]), return_index=True, return_inverse=True)
+    triples, triple_at, triple = distinct(_pair(context, tokens))
+    pairs, pair_at, place = distinct(np.append(pair, [START, TOTALS]))
     start, totals = place[-2:]
     pair = place[:-2]
     context = np.where(context == START, start, np.concatenate([[start], pair[:-1]]))
     ends = np.append(tokens, [TOTALS, TOTALS])[pair_at]
     starts = np.append(before, [TOTALS, TOTALS])[pair_at]
-    words, place = np.unique(np.concatenate([starts, ends]), return_inverse=True)
+    words, _, place = distinct(np.concatenate([starts, ends]))
     return Grams(of, triples, triple_at, triple, pairs, pair, context, start, totals, words, place[: len(pairs)],
                  place[len(pairs):], place[len(pairs) + totals])
 
@@ -121,22 +123,14 @@ def _follow(kept: np.ndarray, context: np.ndarray, counts: np.ndarray) -> list[i
 def _restored(found: pa.Table, kind: str, shard: np.ndarray, width: int) -> np.ndarray:
     """Answers about hashes in the order in which the hashes were before ``by_shard`` dealt them out."""
     rows = found.select(["shard", "notes"]).filter(pa.compute.equal(found["kind"], kind)).sort_by("shard")
-    result, order, at = np.empty((len(shard), width), dtype=np.int64), np.argsort(shard, kind="stable"), 0
+    result, order, at = np.empty((len(shard), width), dtype=np.int64), shard_order(shard), 0
     for value in rows["notes"]:
-        part = from_planes(value, np.int64).reshape(-1, width)
+        part = from_planes(value, np.int64).reshape(width, -1).T
         result[order[at: at + len(part)]] = part
         at += len(part)
     return result
 
 
-def _mapped(values: np.ndarray) -> np.ndarray:
-    """``values`` in a temporary file that is mapped into memory and goes when no longer used."""
-    with tempfile.TemporaryFile() as file:
-        values.tofile(file)
-        file.flush()
-        return np.memmap(file, dtype=values.dtype, mode="r", shape=values.shape)
-
-
 def discounts(times: np.ndarray) -> np.ndarray:
     """What is taken off counts of 0, 1, 2 and 3 or more, from how many counts are 1, 2, 3 and 4."""
     if not times.all():
@@ -178,7 +172,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     shards = np.uint64(chunks.shards)
 
     def by_gram(chunk: int, values: np.ndarray, notes: np.ndarray) -> list[tuple]:
-        return by_shard(chunk, values % shards, (values // shards) & PAIR_BITS, notes)
+        return by_shard(chunk, values % shards, values >> DROPPED_BITS, notes)
 
     def triple_counts(chunk: int, docs: pa.Table) -> list[tuple]:
         grams = _grams(docs)
@@ -227,9 +221,9 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
         """An order by hash, each place's range and the start of each range in it, and the sums of each range."""
         kept, at = np.empty((FIELDS, len(hashes)), dtype=np.int64), 0
         for value in rows["notes"]:
-            part = from_planes(value, np.int64).reshape(-1, FIELDS)
-            kept[:, at: at + len(part)] = part.T
-            at += len(part)
+            part = from_planes(value, np.int64).reshape(FIELDS, -1)
+            kept[:, at: at + part.shape[1]] = part
+            at += part.shape[1]
         order, first, group = by_value(hashes)
         sums = np.empty((len(first), FIELDS), dtype=np.int64)
         for field in range(FIELDS):
@@ -262,9 +256,9 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
             return pa.table([pa.array([], kind) for kind in [pa.int64()] * 4 + [pa.float64()] * 2],
                             [field.split()[0] for field in SCORES.split(", ")])
         grams = _grams(docs)
-        model = _mapped(_restored(found, "word", grams.words % shards, FIELDS))
-        pairs = _mapped(_restored(found, "pair", grams.pairs % shards, FIELDS))
-        counts = _mapped(_restored(found, "triple", grams.triples % shards, 1)[:, 0] >> 1)
+        model = _restored(found, "word", grams.words % shards, FIELDS)
+        pairs = _restored(found, "pair", grams.pairs % shards, FIELDS)
+        counts = _restored(found, "triple", grams.triples % shards, 1)[:, 0] >> 1
         known = found.filter(pa.compute.equal(found["kind"], "word"))["words"][0].as_py()
         totals = model[grams.word_totals]
         shorter = probabilities(pairs[:, BEFORE], model[grams.before], model[grams.after], totals, np.array(known))
@@ -279,8 +273,10 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
                          pa.array(sums(np.log10(p), grams.triple))], [field.split()[0] for field in SCORES.split(", ")])
 
     none = F.lit(None).cast("array<bigint>").alias("words")
-    triples = answer(ask(chunks, triple_counts), counted, "uint64").select("*", F.lit("triple").alias("kind"), none)
-    pairs = answer(ask_again(chunks, triples, pair_counts), summed_pairs, "uint64") \
+    # Answers are small next to what was shuffled for them, and which can go once they are written.
+    triples = written(answer(ask(chunks, triple_counts), counted, "uint64"), "triples") \
+        .select("*", F.lit("triple").alias("kind"), none)
+    pairs = written(answer(ask_again(chunks, triples, pair_counts), summed_pairs, "uint64"), "pairs") \
         .select("*", F.lit("pair").alias("kind"), none)
     words = answer(ask_again(chunks, pairs, word_counts), summed, "uint64")
     # One row with five sums over the shards.

@@ -25,6 +25,7 @@ from paisaline.llm.exchange import (
     by_value,
     chunk_documents,
     from_planes,
+    hashes_of,
     pack,
     packed_table,
 )
@@ -82,7 +83,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         if not len(docs) or not len(found):
             return packed_table([])
         known = np.sort(np.concatenate([
-            from_planes(hashes, np.uint32).astype(np.uint64) | np.uint64(shard.as_py() << 32)
+            hashes_of(hashes, np.uint32).astype(np.uint64) | np.uint64(shard.as_py() << 32)
             for shard, hashes in zip(found["shard"], found["hashes"], strict=True)]))
         hashes, text, place = _runs(docs, block)
         shard, short = _split(hashes, shards)
@@ -103,7 +104,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     def cleaned(_: int, docs: pa.Table, found: pa.Table) -> pa.Table:
         known = np.sort(np.concatenate([np.zeros(0, dtype=np.uint64), *[
-            from_planes(hashes, np.uint64) for hashes in found["hashes"]]]))
+            hashes_of(hashes, np.uint64) for hashes in found["hashes"]]]))
         runs, text, place = _runs(docs, window)
         ids = docs["id"].fill_null(np.iinfo(np.int64).max).to_numpy()[text]
         order, first, group = by_value(runs)
