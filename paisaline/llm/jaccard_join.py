@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -53,8 +53,8 @@ SLOTS, FULL_SLOT = 256, 65535
 HUBS = (1, 4, 8, 8)
 #: When fewer than one in so many pairs with hubs link, more hubs would find little, and the exhaustive step is next.
 PAIRS_PER_LINK = 10
-#: A shingle that this many candidates share is frequent.
-FREQUENT = 16
+#: So many of its first shared shingles go with each candidate, to tell whether a pair has met before.
+FIRST_SHARED = 16
 #: Shingles per block of sets whose links are counted together; a set weighs SET_WEIGHT besides its shingles.
 BLOCK_SHINGLES, SET_WEIGHT = 1_000_000, 500
 #: Distinct shingles that are compared at once.
@@ -232,6 +232,32 @@ def _candidates(records: DataFrame, min_percent: int) -> DataFrame:
                    .select("token", "set_key", "size", "at", "short"), "candidates")
 
 
+def _sizes_fit(min_percent: int) -> Column:
+    return F.expr(f"100 * least(one_size, size) >= {min_percent} * greatest(one_size, size)")
+
+
+def every_pair(rows: DataFrame, outside: Column, min_percent: int) -> DataFrame:
+    """Pairs of the sets ``outside`` with all sets of other components that have the same token and may link.
+
+    Near copies share many shingles. A pair counts at the first one that both have; only where that one is not among
+    the first shared ones of either set, further ones can count too.
+    """
+    early = rows.groupBy("set_key").agg(F.slice(F.array_sort(F.collect_set(F.struct("at", "token"))), 1, FIRST_SHARED).alias(
+        "early")).select("set_key", F.col("early.token").alias("early"))
+    rows = rows.join(early, "set_key")
+    one = rows.where(outside).select(
+        "token", F.col("set_key").alias("one"), F.col("size").alias("one_size"), F.col("component").alias("one_component"),
+        F.col("short").alias("one_short"), F.col("early").alias("one_early"), (F.col("size") - F.col("at")).alias("one_left"))
+    other = rows.select("token", F.col("set_key").alias("other"), "size", "short", "early",
+                        F.col("component").alias("other_component"), (F.col("size") - F.col("at")).alias("left"))
+    may_link = F.expr("one_component != other_component and (one_short and one_size <= size or short and size <= one_size)")
+    first = F.expr("coalesce(get(array_intersect(one_early, early), 0), token) = token")
+    # Nothing before the first common shingle is shared, which bounds what can be.
+    enough = F.expr(f"100 * least(one_left, left) >= {min_percent} * (one_size + size - least(one_left, left))")
+    # The filters become part of the join, so other pairs are never rows.
+    return one.join(other, "token").where(_sizes_fit(min_percent) & may_link & enough & first)
+
+
 def _pairs(rows: DataFrame, hubs: int | None, step: int, min_percent: int) -> DataFrame:
     """Pairs to verify among ``rows`` (token, set_key, size, at, short, component), and the components they would join.
 
@@ -241,31 +267,17 @@ def _pairs(rows: DataFrame, hubs: int | None, step: int, min_percent: int) -> Da
     drawn = F.xxhash64("set_key", F.lit(step)).alias("drawn")
     parts = rows.groupBy("token", "component").agg(
         F.count("*").alias("n"), F.min(F.struct(drawn, "size", "set_key")).alias("hub"))
-    largest = parts.groupBy("token").agg(F.max(F.struct("n", "component", "hub")).alias("main"), F.sum("n").alias("total"),
-                                         F.count("*").alias("parts")).where("parts > 1").select("token", "main", "total")
+    largest = parts.groupBy("token").agg(F.max(F.struct("n", "component", "hub")).alias("main"), F.count("*").alias(
+        "parts")).where("parts > 1").select("token", "main")
     rows = rows.join(largest, "token")
     outside = F.col("component") != F.col("main.component")
     columns = ["one", "other", "one_component", "other_component"]
-    fits = F.expr(f"100 * least(one_size, size) >= {min_percent} * greatest(one_size, size)")
     if hubs is None:
-        # Near copies share many shingles. A pair counts only at the first of the frequent ones that both have.
-        often = rows.where(F.col("total") >= FREQUENT).groupBy("set_key").agg(
-            F.array_sort(F.collect_set(F.struct("at", "token"))).alias("often")).select("set_key", "often.token")
-        rows = rows.join(often.withColumnRenamed("token", "often"), "set_key", "left")
-        one = rows.where(outside).select("token", F.col("set_key").alias("one"), F.col("size").alias("one_size"), F.col(
-            "component").alias("one_component"), F.col("short").alias("one_short"), F.col("often").alias("one_often"), (F.col("size") - F.col("at")).alias("one_left"))
-        other = rows.select("token", F.col("set_key").alias("other"), "size", "short", "often", "total",
-                            F.col("component").alias("other_component"), (F.col("size") - F.col("at")).alias("left"))
-        may_link = F.expr("one_component != other_component and (one_short and one_size <= size or short and size <= one_size)")
-        first = F.expr(f"total < {FREQUENT} or token = get(array_intersect(one_often, often), 0)")
-        # Nothing before the first common shingle is shared, which bounds what can be.
-        enough = F.expr(f"100 * least(one_left, left) >= {min_percent} * (one_size + size - least(one_left, left))")
-        # The filters become part of the join, so other pairs are never rows.
-        return one.join(other, "token").where(fits & may_link & enough & first).select(*columns).distinct()
+        return every_pair(rows, outside, min_percent).select(*columns).distinct()
     met = rows.where(outside).select(
         F.col("set_key").alias("one"), F.col("main.hub.set_key").alias("other"), F.col("component").alias("one_component"),
         F.col("main.component").alias("other_component"), F.col("size").alias("one_size"), F.col("main.hub.size")) \
-        .where(fits).groupBy(*columns).count()
+        .where(_sizes_fit(min_percent)).groupBy(*columns).count()
     order = Window.partitionBy("one").orderBy(F.desc("count"), "other")
     return met.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= hubs).select(*columns)
 
